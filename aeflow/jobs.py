@@ -19,7 +19,7 @@ from aeflow.operators.releases import current_rows
 from aeflow.operators.releases import latest_release_rows as _latest_release_rows
 from aeflow.plans import summary, symptom_ranking, symptom_text
 from aeflow.session import new_work_dir
-from aeflow.sources import results
+from aeflow.sources import release_files, results, sql_tables
 from aeflow.sources.tables import load_current, load_sources
 
 
@@ -342,3 +342,43 @@ def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display texts of each rounded summary row."""
     return display.format_headline(display.round_measures(_summary(spark, tables_dir)))
+
+
+# Sinks and sources of results ------------------------------------------------
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary exported as CSV to a fresh folder and read back with its schema."""
+    return results.export_csv(_summary(spark, tables_dir), new_work_dir(spark, "export_csv"))
+
+
+def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stats table written as CSV and read back with inferred types."""
+    path = new_work_dir(spark, "stats_csv")
+    _extract(spark, tables_dir).write.options(**results.CSV_WRITE_OPTIONS).csv(path)
+    return results.read_csv_inferred(spark, path)
+
+
+def snapshot_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notebook summary saved as a typed snapshot, written twice to one path."""
+    cur = load_current(spark, tables_dir)
+    twin = summary.summary_notebook_twin(cur.vaccines, cur.reports)
+    path = new_work_dir(spark, "snapshot")
+    results.snapshot(twin, path)
+    return results.snapshot(twin, path)
+
+
+def sql_over_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows registered as data, vax and symptoms, then the bound extraction."""
+    cur = load_current(spark, tables_dir)
+    cur.reports.createOrReplaceTempView("data")
+    cur.vaccines.createOrReplaceTempView("vax")
+    cur.symptoms.createOrReplaceTempView("symptoms")
+    return sql_tables.sql_over_tables(spark)
+
+
+def tag_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year and table name of each distinct release file name."""
+    src = load_sources(spark, tables_dir)
+    names = (src.reports.select("file_name").unionByName(src.vaccines.select("file_name"))
+             .unionByName(src.symptoms.select("file_name")).distinct())
+    return release_files.tag_from_filename(names)
