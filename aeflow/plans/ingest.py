@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aeflow import schemas
 from aeflow.plans import summary, symptom_ranking
 from aeflow.sources import results
-from aeflow.sources.release_files import find_year_files, scan_csv_lenient
+from aeflow.sources.release_files import ReleaseFile, find_year_files, scan_csv_lenient
 from aeflow.sources.store import Store
 
 
@@ -46,16 +46,24 @@ def ingest_year(spark: SparkSession, release_root: str, year: int, current_year:
     for f in find_year_files(spark, release_root, year):
         if only_tables is not None and f.table not in only_tables:
             continue
-        rows = read_release_file(spark, f.path, f.year)
-        store.create_table(f.table, rows.limit(0) if store.exists(f.table) else rows)
-        if f.year == current_year:
-            store.replace_year(f.table, f.year, rows)
-        elif f.year in store.years(f.table):
-            report.skipped.append((f.table, f.year))
-            continue
-        else:
-            store.append_year(f.table, rows)
-        report.written.append(f.table)
+        ingest_file(spark, f, current_year, store, report)
+    return report
+
+
+def ingest_file(spark: SparkSession, f: ReleaseFile, current_year: int, store: Store,
+                report: IngestReport | None = None) -> IngestReport:
+    """Apply one release file: replace its year if current, else append it once."""
+    report = report if report is not None else IngestReport()
+    rows = read_release_file(spark, f.path, f.year)
+    store.create_table(f.table, rows)
+    if f.year == current_year:
+        store.replace_year(f.table, f.year, rows)
+    elif f.year in store.years(f.table):
+        report.skipped.append((f.table, f.year))
+        return report
+    else:
+        store.append_year(f.table, rows)
+    report.written.append(f.table)
     return report
 
 
