@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def round_half_even(c: str | Column, digits: int = 2) -> Column:
     """Round as NumPy does: scale, round half to even in double, unscale.
 
-    ``rint`` rounds the scaled double to the nearest even integer, so 0.125
-    gives 0.12 and 2.675 (stored just below) gives 2.67.  Null stays null.
+    ``rint`` rounds the scaled double half to even, so 0.125 gives 0.12 and
+    2.675 gives 2.68 (2.675 * 100 is exactly 267.5 in double precision), as
+    NumPy and pandas round.  Null stays null.
     """
     c = F.col(c) if isinstance(c, str) else c
     scale = float(10 ** digits)
