@@ -22,6 +22,10 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# Reading the same dialect back: an empty unquoted field is null and ""
+# is the empty string.  Spark nulls any field equal to ``nullValue``, the
+# quoted empty one included, so it is set to a NUL character that text
+# fields never hold.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -29,7 +33,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
 }
 
