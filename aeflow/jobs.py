@@ -382,3 +382,8 @@ def tag_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = (src.reports.select("file_name").unionByName(src.vaccines.select("file_name"))
              .unionByName(src.symptoms.select("file_name")).distinct())
     return release_files.tag_from_filename(names)
+
+
+def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary with the dashboard's column labels."""
+    return display.display_labels(_summary(spark, tables_dir))

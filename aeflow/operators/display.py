@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from aeflow.functions.display import mean_and_deviation, round_half_even
 from aeflow.operators.ordering import peak_group
 
-# Column labels of the summary table as displayed.
+# Column labels of the summary table as the dashboard displays them.
 DISPLAY_LABELS = {
     "vax_manu": "Manufacturer",
-    "vax_dose_series": "Dose Series",
-    "v_adminby": "Administration Location",
-    "avg_onset": "Average Onset (days)",
-    "std_onset": "STD Onset (days)",
-    "avg_age": "Average Age (years)",
-    "std_age": "STD Age (years)",
     "cases": "Number of Cases",
+    "vax_dose_series": "Dose Number",
+    "v_adminby": "Administration Location",
+    "avg_onset": "Average Onset (Days)",
+    "avg_age": "Average Age (Years)",
+    "std_onset": "Standard Deviation of Onset (Days)",
+    "std_age": "Standard Deviation of Age (Years)",
 }
 
 MEASURES = ("avg_onset", "std_onset", "avg_age", "std_age")

@@ -64,3 +64,12 @@ def test_top_symptoms_compat_counts_as_string_reads(tables):
                "vax_manu = 'MODERNA' AND vax_dose_series = '1'").orderBy("row").collect()]
     assert got == [(" chills", 2), (" ", 1), (" arthralgia", 1), (" headache", 1),
                    ("arthralgia", 1), ("chills", 1), ("headache", 1)]
+
+
+def test_display_labels(tables):
+    from aeflow.operators.display import display_labels
+    reports, vaccines, _ = tables
+    cols = display_labels(summary.summary_report(vaccines, reports)).columns
+    assert cols == ["Manufacturer", "Dose Number", "Administration Location", "Average Onset (Days)",
+                    "Standard Deviation of Onset (Days)", "Average Age (Years)",
+                    "Standard Deviation of Age (Years)", "Number of Cases"]
