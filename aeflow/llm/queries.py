@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeflow.llm import personal_data, quality, toxicity
+from aeflow.llm import embedding_links, language_model, personal_data, quality, toxicity
 from aeflow.llm.decontamination import benchmark_passages
 from aeflow.llm.mixing import planned_copies
+from aeflow.llm.near_duplicates import duplicate_classes
 from aeflow.llm.shared import in_fold, table
 from aeflow.llm.token_files import read_token_files, write_token_files
 from aeflow.session import new_work_dir
@@ -80,3 +81,23 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the length of the match."""
     return benchmark_passages(table(spark, tables_dir, "documents"),
                               table(spark, tables_dir, "benchmark")).drop("doc_key")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and whether the document is kept."""
+    return duplicate_classes(table(spark, tables_dir, "documents")).drop("row_key")
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label linked by cosine similarity, with their connected components."""
+    return embedding_links.link_embeddings(table(spark, tables_dir, "embeddings"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; a fifth of them is held out from training."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    model = language_model.train(docs.where(~held_out), new_work_dir(spark, "language-model"))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
