@@ -177,7 +177,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"), _row_key(docs).alias("row_key"))
     # Equal texts count once, however many copies there are.
     distinct = (keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("text").alias("text"))
-                .withColumn("node", F.coalesce("first_id", F.xxhash64("text_key"))))
+                .withColumn("node", F.xxhash64("text_key")))
     sketched = stored(_sketched(distinct), "sketches")
     named = (sketched.select("node", "text_key", "first_id").join(_similar_texts(sketched), "node", "left")
              .withColumn("component_id", F.coalesce("component_id", "node")))

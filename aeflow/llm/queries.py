@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeflow.llm import embedding_links, language_model, personal_data, quality, toxicity
+from aeflow.llm import embedding_links, language_model, main_text, personal_data, quality, toxicity
 from aeflow.llm.decontamination import benchmark_passages
 from aeflow.llm.mixing import planned_copies
 from aeflow.llm.near_duplicates import duplicate_classes
@@ -101,3 +101,9 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = main_text.extract(table(spark, tables_dir, "pages"), main_text.train())
+    return found.withColumn("n_chars", F.length("text").cast("long"))
