@@ -29,7 +29,7 @@ def _found(text):
     ("joe [at] example (dot) com", [("email", "joe [at] example (dot) com", False)]),
     ("call plus one five five five zero one two three four", [
         ("phone", "plus one five five five zero one two three four", False)]),
-    ("аdmin@example.com", [("email", "аdmin@example.com", False)]),
+    ("to joe@exаmple.com", [("email", "joe@exаmple.com", False)]),
     ("we meet at noon", []), ("", []), (None, []),
 ])
 def test_identifiers(text, expected):
@@ -103,12 +103,12 @@ def test_toxicity_on_held_out_texts():
 
 def test_quality_learns_without_bad_labels():
     rng = random.Random(3)
-    good = [t.capitalize() + "." for t in _texts(rng, 900, ["some", "plain", "words", "of", "text", "here", "now"])]
-    bad = [t.upper().replace(" ", "!! ") for t in good[:150]]
+    good = [t.capitalize() + "." for t in _texts(rng, 3000, ["some", "plain", "words", "of", "text", "here", "now"])]
+    bad = [t.upper().replace(" ", "!! ") for t in good[:700]]
     x = quality.features(pa.array(good + bad))
-    model = quality.fit(x[:400], np.concatenate([x[400:800], x[900:1000]]))
+    model = quality.fit(x[:1000], np.concatenate([x[1000:2800], x[3000:3450]]))
     assert abs(model.prior - 0.8) < 0.08
-    assert (model.scores(x[800:900]) >= 0.3).all() and (model.scores(x[1000:]) < 0.3).all()
+    assert (model.scores(x[2800:3000]) >= 0.3).all() and (model.scores(x[3450:]) < 0.3).all()
 
 
 def test_scores_cover_odd_rows(spark):
