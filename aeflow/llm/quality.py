@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeflow.llm.shared import labelled_sample, text_slices, word_hashes
+from aeflow.llm.shared import array_slices, labelled_sample, text_slices, word_hashes
 
 TRAINING_TEXTS = 8_000
 """About this many good and as many unlabelled texts are learned from at most."""
@@ -98,7 +98,7 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     good ones' part above it, so the smallest ratio bounds the share; scores
     that few good texts reach are left out, as their ratio is uncertain.
     """
-    levels = np.quantile(good, np.linspace(0.02, 0.7, 60)) if len(good) else np.zeros(0)
+    levels = np.quantile(good, np.linspace(0.02, 0.5, 40)) if len(good) else np.zeros(0)
     ratios = [(unlabelled >= t).mean() / (good >= t).mean() for t in levels if len(unlabelled)]
     return float(np.clip(min(ratios, default=0.5), 0.05, 0.95))
 
@@ -168,7 +168,8 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -
     trusted = labels.where("label = 1").select("doc_id").distinct()
     rest = docs.select("doc_id").join(trusted, "doc_id", "left_anti").distinct().withColumn("label", F.lit(0))
     unlabelled, _ = labelled_sample(docs, rest, max_texts)
-    return fit(features(good), features(unlabelled))
+    return fit(*(np.concatenate([features(part) for part in array_slices(texts)] or [features(texts)])
+                 for texts in (good, unlabelled)))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -127,6 +127,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 yield batch.slice(a, b - a)
 
 
+def array_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The same for an array of texts."""
+    return (part.column("text") for part in text_slices([pa.record_batch([texts], ["text"])]))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 

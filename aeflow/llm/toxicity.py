@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from aeflow.llm.kneser_ney import counts_of_counts, discounts, lookup, pair_keys, previous_words
 from aeflow.llm.logistic import Logistic
-from aeflow.llm.shared import labelled_sample, text_slices, word_hashes
+from aeflow.llm.shared import array_slices, labelled_sample, text_slices, word_hashes
 
-TRAINING_TEXTS = 8_000
+TRAINING_TEXTS = 7_000
 """The models learn from about this many labelled texts at most."""
 COMMON = 4
 """Expressions in fewer training texts than this are left to the shared backoff."""
@@ -122,15 +122,16 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         """Learn from labelled texts: every fourth fits the curve, the others the language models."""
-        words, n_words = word_hashes(texts)
+        parts = [word_hashes(part) for part in array_slices(texts)] or [word_hashes(texts)]
+        words, n_words = (np.concatenate(x) for x in zip(*parts))
         before = previous_words(words, n_words, _START)
         for_curve = np.arange(len(toxic)) % 4 == 3
-        label = np.repeat(toxic, n_words)
+        label = np.repeat(toxic.astype(np.int8), n_words)
         counted = np.repeat(~for_curve, n_words)
         text = np.repeat(np.arange(len(toxic)), n_words)
         models = ClassModels.fit(words[counted], before[counted], text[counted], label[counted])
-        figures = _figures(models.log_ratios(words, before), n_words)
-        return cls(models, Logistic.fit(figures[for_curve], toxic[for_curve]))
+        figures = _figures(models.log_ratios(words[~counted], before[~counted]), n_words[for_curve])
+        return cls(models, Logistic.fit(figures, toxic[for_curve]))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words, n_words = word_hashes(texts)
