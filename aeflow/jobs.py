@@ -373,7 +373,17 @@ def sql_over_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur.reports.createOrReplaceTempView("data")
     cur.vaccines.createOrReplaceTempView("vax")
     cur.symptoms.createOrReplaceTempView("symptoms")
-    return sql_tables.sql_over_tables(spark)
+    lines_with_report = """
+        WITH wanted AS (SELECT vaers_id, vax_manu, vax_dose_series FROM vax WHERE vax_type = :kind)
+        SELECT vax_manu, vax_dose_series, v_adminby, vax_date, numdays, age_yrs, vaers_id
+        FROM wanted JOIN data USING (vaers_id)
+    """
+    return sql_tables.sql_over_tables(spark, lines_with_report, {"kind": "COVID19"})
+
+
+def cohort_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per manufacturer, dose and month of vaccination, to follow a cohort over time."""
+    return summary.cohort_trend(summary_extract(spark, tables_dir))
 
 
 def tag_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,17 +52,17 @@ def ingest_year(spark: SparkSession, release_root: str, year: int, current_year:
 
 def ingest_file(spark: SparkSession, f: ReleaseFile, current_year: int, store: Store,
                 report: IngestReport | None = None) -> IngestReport:
-    """Apply one release file: replace its year if current, else append it once."""
+    """Apply one release file: replace its year if current, else load it once.
+
+    Both write the whole year in one step, so repeating a stopped load is safe.
+    """
     report = report if report is not None else IngestReport()
     rows = read_release_file(spark, f.path, f.year)
     store.create_table(f.table, rows)
-    if f.year == current_year:
-        store.replace_year(f.table, f.year, rows)
-    elif f.year in store.years(f.table):
+    if f.year != current_year and f.year in store.years(f.table):
         report.skipped.append((f.table, f.year))
         return report
-    else:
-        store.append_year(f.table, rows)
+    store.replace_year(f.table, f.year, rows)
     report.written.append(f.table)
     return report
 

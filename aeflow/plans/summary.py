@@ -49,3 +49,15 @@ def summary_notebook_twin(vaccines: DataFrame, reports: DataFrame) -> DataFrame:
     """The summary without null-manufacturer groups, onset columns named ``*_days``."""
     extract = summary_extract(vaccines, reports).filter(F.col("vax_manu").isNotNull())
     return cohort_stats(extract, onset_names=("avg_onset_days", "std_onset_days"))
+
+
+def cohort_trend(extract: DataFrame) -> DataFrame:
+    """Cases per cohort and month of vaccination, from the rows of the summary extract.
+
+    ``month`` is the first day of the month of ``vax_date`` (``MM/DD/YYYY``).
+    Text of another form or without a real calendar day counts under a null month.
+    """
+    written = F.when(F.col("vax_date").rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.col("vax_date"))
+    month = F.trunc(F.try_to_timestamp(written, F.lit("MM/dd/yyyy")).cast("date"), "month")
+    return (extract.groupBy("vax_manu", "vax_dose_series", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("cases")))

@@ -8,6 +8,7 @@ and a lost executor afterwards cannot force the work to be redone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV dialect of exports: a header, quotes doubled inside quoted fields
@@ -91,9 +92,12 @@ def read_csv_inferred(spark, path: str) -> DataFrame:
     """Read an intermediate or result CSV with a header, inferring column types.
 
     Inference costs an extra pass over the files; use ``read_csv`` with a
-    schema wherever the schema is known.
+    schema wherever the schema is known.  Whole numbers are always bigint, so
+    the type does not depend on how large the ids happen to be.
     """
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    found = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return found.select(*(F.col(f"`{name}`").cast("bigint").alias(name) if kind == "int" else F.col(f"`{name}`")
+                          for name, kind in found.dtypes))
 
 
 def snapshot(df: DataFrame, path: str) -> DataFrame:

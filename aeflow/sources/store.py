@@ -3,7 +3,8 @@
 A year is the unit of replacement: a release of a year replaces that year
 and leaves every other year's files untouched.
 
-Replacing uses dynamic partition overwrite on the table's path: Spark
+A past year is loaded by replacement as well, so a load that is run again
+after a stop never doubles rows.  Replacing uses dynamic partition overwrite on the table's path: Spark
 writes the new year to a staging folder and only swaps it in when the job
 commits, so a failed or stopped load leaves the old year readable, and
 running the same load again gives the same table.  Appending commits all or
@@ -87,7 +88,16 @@ class Store:
         return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        """Whether the store holds the table, in this session or from an earlier one.
+
+        A table whose files lie below the root is registered when first asked for.
+        """
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return True
+        if not self._has_files(name):
+            return False
+        self._declare(name, self.spark.read.parquet(self.path(name)).schema)
+        return True
 
     def table(self, name: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.qualified(name))
@@ -97,9 +107,14 @@ class Store:
         return self.spark.table(self.qualified(name)).schema
 
     def years(self, name: str) -> set[int]:
-        """File years the table holds (read from partition values only)."""
-        if not self.exists(name):
+        """File years the table holds, from its folders.
+
+        A load that stopped between writing a year and registering it still
+        counts: folders appear whole, so the year is complete.
+        """
+        if not self.exists(name) or not self._has_files(name):
             return set()
+        self.spark.catalog.recoverPartitions(self.qualified(name))
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
         return {int(r[0].split("=", 1)[1]) for r in rows}
 
@@ -113,15 +128,17 @@ class Store:
         if self.exists(name):
             return False
         conformed = conform_new(first)
-        cols = [c for c in conformed.columns if c != "year"] + ["year"]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                        for f in conformed.select(*cols).schema.fields)
+        self._declare(name, conformed.schema)
+        return True
+
+    def _declare(self, name: str, schema: StructType) -> None:
+        fields = sorted(schema.fields, key=lambda f: f.name == "year")
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({ddl}) USING parquet "
             f"PARTITIONED BY (year) LOCATION '{self.path(name)}'")
         if self._has_files(name):
             self.spark.catalog.recoverPartitions(self.qualified(name))
-        return True
 
     def _has_files(self, name: str) -> bool:
         try:

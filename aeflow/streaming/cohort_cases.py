@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeflow.functions.codes import bucket_dose, decode_site
+from aeflow.streaming.release_files import ANY_AGE
 
 VACCINE_STREAM_SCHEMA = (
     "vaers_id bigint, year int, line_no bigint, vax_type string, vax_manu string, "
@@ -35,7 +36,7 @@ PAIR_SCHEMA = "vax_manu string, vax_dose_series string, v_adminby string"
 
 
 def _stream(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(path)
@@ -63,7 +64,7 @@ def start_pairs(spark: SparkSession, vaccines_dir: str, reports_dir: str, pairs_
 def start_counts(spark: SparkSession, pairs_dir: str, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True):
     """Start query 2: complete counts per group, replacing ``out_dir`` each batch."""
-    counts = (spark.readStream.schema(PAIR_SCHEMA).parquet(pairs_dir)
+    counts = (_stream(spark, pairs_dir, PAIR_SCHEMA, None)
               .groupBy("vax_manu", "vax_dose_series", "v_adminby")
               .agg(F.count(F.lit(1)).alias("cases")))
 

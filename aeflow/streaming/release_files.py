@@ -21,13 +21,18 @@ from aeflow.sources.store import Store
 # The fixed schema of Spark's binary file source; only path and time are read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark skips files much older than the newest one unless told otherwise; a copy
+# that keeps its old time is still a new arrival.
+ANY_AGE = "36500d"
+
 
 def release_file_paths(spark: SparkSession, watch_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of newly arrived '.csv' files below ``watch_dir``: path and time."""
     reader = (spark.readStream.format("binaryFile")
               .schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.csv")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(watch_dir).select("path", "modificationTime")
