@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,9 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     the start of a sentence, a line or the text.
     """
     words = split_words(texts, _APART)
-    at, data, hashes = words.starts, words.data, words.hashes
+    # Letters of every script match in either case; lower-casing moves no word boundary.
+    hashes = split_words(pa.compute.utf8_lower(texts), _APART).hashes
+    at, data = words.starts, words.data
     if len(at) == 0:
         return hashes, hashes, words.counts
     is_number = (data[at] >= ord("0")) & (data[at] <= ord("9"))

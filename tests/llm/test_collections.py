@@ -61,7 +61,7 @@ def test_benchmark_passages(spark):
     rng = random.Random(5)
     # A made-up question and a copy with other names and numbers.
     question = "the train that {0} takes leaves at {1} with seats for {1} people and then {0} waits for the next one"
-    items = spark.createDataFrame([(1, question.format("Anna", 40)), (2, _text(rng, 30)), (3, None), (4, "too short")],
+    items = spark.createDataFrame([(1, question.format("Anna", 40)), (2, _text(rng, 30).replace("w", "é")), (3, None), (4, "too short")],
                                   "item_id long, text string")
     changed, inconsistent = question.format("Bert", 72), question.replace("{1}", "7", 1).format("Bert", 72)
     item = items.where("item_id = 2").first().text
