@@ -28,7 +28,8 @@ SIMILARITY = 0.8
 SKETCHES = 14
 """Two texts of similarity 0.8 agree on a sketch about every second time; 14 miss them once in 20,000 times."""
 MINIMA = 3
-_ROUND_LIMIT = 8
+LEADERS = 8
+"""Texts of a group's largest class that its other members are compared with in one round."""
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -99,11 +100,11 @@ def _sketched(texts: DataFrame) -> DataFrame:
         run, "node long, text_key string, first_id long, keys array<long>, elements binary")
 
 
-def _verified(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
+def _linked(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The classes (a, b) of those pairs (node, class, leader, leader_class) whose texts are similar."""
     elements = sketched.select("node", "elements")
-    both = (pairs.join(elements.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
-            .join(elements.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b"))
+    both = (pairs.join(elements.withColumnRenamed("elements", "x"), "node")
+            .join(elements.select(F.col("node").alias("leader"), F.col("elements").alias("y")), "leader"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,48 +112,64 @@ def _verified(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
                        for x, y in zip(batch.column("x"), batch.column("y"))]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return both.select(F.col("class").alias("a"), F.col("leader_class").alias("b"), "x", "y").mapInArrow(
+        run, "a long, b long").distinct()
 
 
 def _similar_texts(sketched: DataFrame) -> DataFrame:
-    """(node, component_id) for each distinct text that is similar to another.
+    """(node, component_id) for each distinct text that shares a sketch with another.
 
     Texts that share a sketch form a group.  No group is expanded into all its
-    pairs: each member is compared with a leader, first the text that shares
-    most sketches with others, then, in further rounds, a random one among the
-    texts that the member is not linked to yet.  Rounds go on until one links
-    nothing new, so a link that one group hides is found through another.
+    pairs: members are compared with leaders.  In the first round each text
+    meets one leader, of all texts in its groups the one that shares most
+    sketches with others; that joins a large group of copies at one comparison
+    a text.  Further rounds compare across the classes that a group still
+    holds, until a round links nothing new.
     """
     places = sketched.select("node", F.posexplode("keys").alias("sketch", "key"))
     sizes = places.groupBy("sketch", "key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(places.join(sizes, ["sketch", "key"]), "shared-sketches")
     fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
-    members = stored(shared.drop("n").join(fame, "node").withColumn("class", F.col("node")), "sketch-groups")
-    links, classes = None, None
-    for turn in range(_ROUND_LIMIT):
-        pairs = stored(_led_pairs(members, turn), "led-pairs")
-        new = stored(_verified(pairs, sketched), "similar-pairs")
-        if new.isEmpty():
-            if turn:
-                break
-            continue
-        links = new if links is None else links.unionByName(new)
-        classes = stored(connected_components(links), "classes")
-        members = stored(members.drop("class").join(classes, "node", "left")
-                         .withColumn("class", F.coalesce("component_id", "node")).drop("component_id"), "sketch-groups")
-    return classes if classes is not None else sketched.select(
-        "node", F.col("node").alias("component_id")).where(F.lit(False))
-
-
-def _led_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member of a group with the group's leader of this turn, if they are not linked yet."""
-    rank = -F.col("fame") if turn == 0 else F.xxhash64("node", "sketch", F.lit(turn))
-    leaders = members.groupBy("sketch", "key").agg(
-        F.min(F.struct(rank.alias("rank"), "node", "class")).alias("leader"), F.min("class").alias("low"),
-        F.max("class").alias("high")).where("low <> high")
-    return (members.join(leaders, ["sketch", "key"]).where(F.col("class") != F.col("leader.class"))
-            .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-            .distinct())
+    members = shared.drop("n").withColumn("class", F.col("node"))
+    links = stored(_linked(_most_shared(shared.join(fame, "node")), sketched), "links")
+    turn = 0
+    while turn == 0 or not links.isEmpty():
+        joined = connected_components(links).withColumnRenamed("node", "class")
+        members = stored(members.join(joined, "class", "left")
+                         .withColumn("class", F.coalesce("component_id", "class")).drop("component_id"), "sketch-groups")
+        turn += 1
+        links = stored(_linked(_across_classes(members, turn), sketched), "links")
+    return members.select("node", F.col("class").alias("component_id")).distinct()
+
+
+def _most_shared(members: DataFrame) -> DataFrame:
+    """Each text with the one of its groups' texts that shares most sketches."""
+    leaders = members.groupBy("sketch", "key").agg(F.max(F.struct("fame", "node")).alias("leader"))
+    return (members.join(leaders, ["sketch", "key"]).groupBy("node").agg(F.max("leader")["node"].alias("leader"))
+            .where("node <> leader")
+            .select("node", F.col("node").alias("class"), "leader", F.col("leader").alias("leader_class")))
+
+
+def _across_classes(members: DataFrame, turn: int) -> DataFrame:
+    """Members of groups that hold several classes, with this turn's leaders from other classes.
+
+    A group elects several texts of its largest class, as a text at the edge of
+    a class is similar to some of its texts only, and one of a random class.
+    """
+    def drawn(i: int) -> Column:
+        return F.min(F.struct(F.xxhash64("node", "sketch", F.lit(turn * LEADERS + i)).alias("rank"), "node"))["node"]
+
+    classes = members.groupBy("sketch", "key", "class").agg(
+        F.count("*").alias("n"), F.array(*map(drawn, range(LEADERS))).alias("nodes"))
+    largest, other = F.max(F.struct("n", "class", "nodes")), F.min(
+        F.struct(F.xxhash64("class", "sketch", F.lit(turn)).alias("rank"), "class", "nodes"))
+    led = (classes.groupBy("sketch", "key")
+           .agg(F.count("*").alias("classes"), largest.alias("largest"), other.alias("other")).where("classes > 1"))
+    leaders = led.select("sketch", "key", F.inline(F.array(
+        F.struct(F.col("largest.class").alias("leader_class"), F.array_distinct("largest.nodes").alias("nodes")),
+        F.struct(F.col("other.class").alias("leader_class"), F.slice("other.nodes", 1, 1).alias("nodes")))))
+    return (members.join(leaders, ["sketch", "key"]).where("class <> leader_class")
+            .select("node", "class", "leader_class", F.explode("nodes").alias("leader")).distinct())
 
 
 def text_key(text: Column) -> Column:
