@@ -17,7 +17,8 @@ from aeflow.functions import codes, text
 from aeflow.operators import aggregates, cleaning, display, joins, ordering, per_report, ranking
 from aeflow.operators.releases import current_rows
 from aeflow.operators.releases import latest_release_rows as _latest_release_rows
-from aeflow.plans import summary, symptom_ranking, symptom_text
+from aeflow.operators.releases import release_changes as _release_changes
+from aeflow.plans import outcomes, signals, summary, symptom_ranking, symptom_text
 from aeflow.session import new_work_dir
 from aeflow.sources import release_files, results, sql_tables
 from aeflow.sources.tables import load_current, load_sources
@@ -397,3 +398,30 @@ def tag_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
 def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary with the dashboard's column labels."""
     return display.display_labels(_summary(spark, tables_dir))
+
+
+# Signals and changes ---------------------------------------------------------
+
+def serious_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of death, danger to life, hospital stay or disability per cohort."""
+    cur = load_current(spark, tables_dir)
+    return outcomes.serious_outcomes(cur.reports, cur.vaccines)
+
+
+def symptom_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symptoms that a vaccine type's reports name more often than others do."""
+    cur = load_current(spark, tables_dir)
+    return signals.symptom_signals(cur.vaccines, cur.symptoms)
+
+
+def uncoded_symptoms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symptoms that narratives name but the coded lines leave out."""
+    cur = load_current(spark, tables_dir)
+    return signals.uncoded_symptoms(cur.reports, cur.symptoms)
+
+
+def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the latest release of a year changed in each table."""
+    src = load_sources(spark, tables_dir)
+    return _release_changes({schemas.REPORTS: src.reports, schemas.VACCINES: src.vaccines,
+                             schemas.SYMPTOMS: src.symptoms})
