@@ -102,9 +102,12 @@ def _sketched(texts: DataFrame) -> DataFrame:
 
 def _linked(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """The classes (a, b) of those pairs (node, class, leader, leader_class) whose texts are similar."""
+    # Written pairs have a known size: where they are few, Spark sends them to the elements, not all elements to them.
+    pairs = stored(pairs, "led-pairs")
     elements = sketched.select("node", "elements")
-    both = (pairs.join(elements.withColumnRenamed("elements", "x"), "node")
-            .join(elements.select(F.col("node").alias("leader"), F.col("elements").alias("y")), "leader"))
+    leaders = (elements.join(pairs.select(F.col("leader").alias("node")).distinct(), "node")
+               .select(F.col("node").alias("leader"), F.col("elements").alias("y")))
+    both = pairs.join(elements.withColumnRenamed("elements", "x"), "node").join(leaders, "leader")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

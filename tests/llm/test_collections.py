@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeflow.llm.components import connected_components
@@ -12,6 +13,7 @@ from aeflow.llm.decontamination import benchmark_passages, without_benchmark
 from aeflow.llm.embedding_links import link_embeddings
 from aeflow.llm.mixing import mixed_documents, planned_copies
 from aeflow.llm.near_duplicates import duplicate_classes, shingles, similarity, without_duplicates
+from aeflow.llm.shared import word_hashes
 
 DOCS = "doc_id long, text string, source string, size int"
 
@@ -57,6 +59,30 @@ def test_duplicate_classes(spark):
     assert duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_duplicate_classes_equal_brute_force(spark):
+    """Copies that drift from one text, and unlike texts that share a long passage."""
+    rng = random.Random(9)
+    base, passage = _text(rng, 100).split(), _text(rng, 60)
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for at in rng.sample(range(100), rng.randint(0, 5)):
+            words[at] = f"x{rng.randint(0, 5000)}"
+        texts.append(" ".join(words))
+    for _ in range(30):
+        own = _text(rng, 40)
+        texts += [f"{passage} {own}", f"{passage} {own} end"]
+    elements = [shingles(word_hashes(pa.array([t]))[0]) for t in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if similarity(elements[a], elements[b]) >= 0.8 and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    docs = spark.createDataFrame([(i, t, "a", 1) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == dict(enumerate(expected))
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(5)
     # A made-up question and a copy with other names and numbers.
