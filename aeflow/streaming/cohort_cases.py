@@ -13,8 +13,8 @@ output of a stream-stream join within one query:
    counts replace the output table.
 
 The final counts do not depend on arrival order or batch sizes.  Without an
-event-time watermark the join state holds every line seen; on a large
-deployment use the RocksDB state store provider.
+event-time watermark the join state holds every line seen; the settings of
+``aeflow.session`` keep it on disk, in the RocksDB state store.
 """
 
 from __future__ import annotations
