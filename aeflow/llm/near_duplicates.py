@@ -30,6 +30,7 @@ SKETCHES = 14
 MINIMA = 3
 LEADERS = 8
 """Texts of a group's largest class that its other members are compared with in one round."""
+_COUNTER_BITS = 22
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -127,7 +128,8 @@ def _similar_texts(sketched: DataFrame) -> DataFrame:
     meets one leader, of all texts in its groups the one that shares most
     sketches with others; that joins a large group of copies at one comparison
     a text.  Further rounds compare across the classes that a group still
-    holds, until a round links nothing new.
+    holds, until a round links nothing new.  What leaders did not join is then
+    searched for every similar pair by the rarest elements of each text.
     """
     places = sketched.select("node", F.posexplode("keys").alias("sketch", "key"))
     sizes = places.groupBy("sketch", "key").agg(F.count("*").alias("n")).where("n > 1")
@@ -137,12 +139,18 @@ def _similar_texts(sketched: DataFrame) -> DataFrame:
     links = stored(_linked(_most_shared(shared.join(fame, "node")), sketched), "links")
     turn = 0
     while turn == 0 or not links.isEmpty():
-        joined = connected_components(links).withColumnRenamed("node", "class")
-        members = stored(members.join(joined, "class", "left")
-                         .withColumn("class", F.coalesce("component_id", "class")).drop("component_id"), "sketch-groups")
+        members = _merged(members, links)
         turn += 1
         links = stored(_linked(_across_classes(members, turn), sketched), "links")
-    return members.select("node", F.col("class").alias("component_id")).distinct()
+    links = stored(_linked(_sharing_rare(members, sketched), sketched), "links")
+    return _merged(members, links).select("node", F.col("class").alias("component_id")).distinct()
+
+
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with linked classes made one."""
+    joined = connected_components(links).withColumnRenamed("node", "class")
+    return stored(members.join(joined, "class", "left")
+                  .withColumn("class", F.coalesce("component_id", "class")).drop("component_id"), "sketch-groups")
 
 
 def _most_shared(members: DataFrame) -> DataFrame:
@@ -175,6 +183,74 @@ def _across_classes(members: DataFrame, turn: int) -> DataFrame:
             .select("node", "class", "leader_class", F.explode("nodes").alias("leader")).distinct())
 
 
+def _sharing_rare(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """All pairs of texts from different classes that can be similar, where a group holds several classes.
+
+    Sort the elements of all texts in one order.  If two texts of sizes m and n
+    have k elements in common, the first of these has k - 1 others after it in
+    both, so it stands among the first m - k + 1 and n - k + 1.  Any order will
+    do; with the rarest elements first, few other texts share them.
+    """
+    mixed_groups = members.groupBy("sketch", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
+    unsettled = members.join(mixed_groups, ["sketch", "key"], "left_semi").select("node", "class").distinct()
+    texts = stored(sketched.select("node", "elements").join(unsettled, "node"), "unsettled")
+    rare = stored(_rarest(texts, _element_counts(texts)), "rare-elements")
+    # Pairs within an element's largest class are never formed.
+    largest = (rare.groupBy("element", "class").agg(F.count("*").alias("n"))
+               .groupBy("element").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
+               .where("classes > 1").drop("classes"))
+    x = rare.join(largest, "element").where("class <> largest").alias("x")
+    y = rare.alias("y")
+    common = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    return (x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.class") != F.col("y.class"))
+                   & ((F.col("y.class") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
+                   & (F.col("x.size") - F.col("x.place") >= common) & (F.col("y.size") - F.col("y.place") >= common))
+            .select("x.node", "x.class", F.col("y.node").alias("leader"), F.col("y.class").alias("leader_class")).distinct())
+
+
+def _element_counts(texts: DataFrame) -> np.ndarray:
+    """About how many of ``texts`` hold an element, by its first bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+        for batch in batches:
+            for elements in batch.column("elements"):
+                np.add.at(counts, np.frombuffer(elements.as_py(), "<u4") >> (32 - _COUNTER_BITS), 1)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["counter", "n"])
+
+    found = texts.select("elements").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _COUNTER_BITS, np.uint32)
+    counts[found.column("counter").to_numpy()] = np.minimum(found.column("n").to_numpy(), 2**32 - 1)
+    return counts
+
+
+def _rarest(texts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(node, class, size, element, place) for the elements of each text one of which any similar text shares."""
+    known = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, sizes, found, places = [], [], [], []
+            for row, elements in enumerate(batch.column("elements")):
+                elements = np.frombuffer(elements.as_py(), "<u4")
+                n = known.value[elements >> (32 - _COUNTER_BITS)]
+                first = np.lexsort((elements, n))[:int((1 - SIMILARITY) * len(elements) + 1e-6) + 1]
+                place = np.flatnonzero(n[first] > 1)  # no other text holds the rest
+                rows.append(np.full(len(place), row))
+                sizes.append(np.full(len(place), len(elements)))
+                found.append(elements[first[place]])
+                places.append(place)
+            if rows:
+                at = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").take(at), batch.column("class").take(at),
+                     *(pa.array(np.concatenate(x).astype(np.int64)) for x in (sizes, found, places))],
+                    ["node", "class", "size", "element", "place"])
+
+    return texts.select("node", "class", "elements").mapInArrow(
+        run, "node long, class long, size long, element long, place long")
+
+
 def text_key(text: Column) -> Column:
     """128 bits that equal texts share."""
     return F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32)

@@ -83,6 +83,22 @@ def test_duplicate_classes_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == dict(enumerate(expected))
 
 
+def test_similar_pairs_among_many_pages_of_one_template(spark):
+    """Pages that are too unlike to link, save for a few pairs that also share some of their own text."""
+    rng = random.Random(12)
+    template, rows = _text(rng, 170), []
+    for i in range(600):
+        rows.append((i, f"{template} {_text(rng, 28)}", "a", 1))
+    pairs = {i: i + 300 for i in range(0, 300, 50)}
+    for a, b in pairs.items():
+        own = rows[a][1].split()
+        rows[b] = (b, " ".join(own[:-17] + _text(rng, 17).split()), "a", 1)
+    elements = [shingles(word_hashes(pa.array([r[1]]))[0]) for r in rows]
+    assert similarity(elements[1], elements[2]) < 0.8 < min(similarity(elements[a], elements[b]) for a, b in pairs.items())
+    got = {r.doc_id: r.class_id for r in duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: i for i in range(600)} | {b: a for a, b in pairs.items()}
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(5)
     # A made-up question and a copy with other names and numbers.
