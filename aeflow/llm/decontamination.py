@@ -5,11 +5,14 @@ that remains are hash-joined between documents and benchmark.  Windows that
 follow each other at the same distance form one passage.  In a passage each
 value of the benchmark must always stand for the same value of the document:
 a re-parameterised question keeps that, a chance match of templates does not.
+Windows of the words as they stand are joined likewise, so that a copy is found
+whatever share of it are numbers and names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ MATCHED_WORDS = 13
 """A passage counts from this many words on, or the whole item where it is shorter."""
 _FILTER_BITS = 24
 
-_NUMBER, _UNIT, _NAME = (np.uint64(x) for x in (0x6E756D, 0x756E6974, 0x6E616D65))
+_NUMBER, _UNIT, _NAME, _EXACT = (np.uint64(x) for x in (0x6E756D, 0x756E6974, 0x6E616D65, 0x9D39247E33776D41))
 UNITS = ("mm cm m km g kg mg t l ml s ms min h hz kb mb gb tb v w kw usd eur gbp percent "
          "inch inches foot feet yard yards mile miles ounce ounces pound pounds gallon gallons "
          "second seconds minute minutes hour hours day days week weeks month months year years "
@@ -37,8 +40,21 @@ UNITS = ("mm cm m km g kg mg t l ml s ms min h hz kb mb gb tb v w kw usd eur gbp
 _APART = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the hidden value of each (0 for an ordinary word), and words per text.
+@dataclass(frozen=True)
+class Sequence:
+    """The words of many texts, as they stand or as a template."""
+
+    words: np.ndarray
+    values: np.ndarray
+    """What a placeholder stands for, 0 for an ordinary word."""
+    counts: np.ndarray
+    """Entries per text."""
+    bounds: np.ndarray
+    """The first word of the texts that each entry stands for, and the end."""
+
+
+def sequences(texts: pa.Array) -> tuple[Sequence, Sequence]:
+    """The texts' templates, and their words as they stand.
 
     A name is a capitalised word after a space and a word or comma, so not at
     the start of a sentence, a line or the text.
@@ -47,12 +63,14 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Letters of every script match in either case; lower-casing moves no word boundary.
     hashes = split_words(pa.compute.utf8_lower(texts), _APART).hashes
     at, data = words.starts, words.data
+    exact = Sequence(hashes, np.zeros_like(hashes), words.counts, np.arange(len(hashes) + 1))
     if len(at) == 0:
-        return hashes, hashes, words.counts
+        return exact, exact
     is_number = (data[at] >= ord("0")) & (data[at] <= ord("9"))
     units = np.sort(word_hashes(pa.array([UNITS]))[0])
     known = units[np.minimum(np.searchsorted(units, hashes), len(units) - 1)] == hashes
-    firsts = (np.cumsum(words.counts) - words.counts)[words.counts > 0]
+    ends = np.cumsum(words.counts)
+    firsts = (ends - words.counts)[words.counts > 0]
     is_unit = known & np.append(False, is_number[:-1])
     upper = (data >= ord("A")) & (data <= ord("Z"))
     lower = (data >= ord("a")) & (data <= ord("z"))
@@ -61,41 +79,66 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_name = upper[at] & lower[np.minimum(at + 1, len(data) - 1)] & (data[at - 1] == ord(" ")) & inside
     is_unit[firsts] = is_name[firsts] = False
     kind = np.select([is_number, is_unit, is_name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return np.where(kind > 0, mixed(kind), hashes), np.where(kind > 0, hashes, np.uint64(0)), words.counts
-
-
-def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Windows that are at least half ordinary words: row, place in the text, hash, and all hidden values."""
-    words, values, counts = templates(texts)
-    hashes = window_hashes(words, WINDOW)
+    goes_on = np.zeros(len(at), bool)
+    begins = np.flatnonzero(~goes_on)
+    part = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
+    with np.errstate(over="ignore"):
+        values = np.add.reduceat(mixed(hashes + part.astype(np.uint64)), begins)
+    kind = kind[begins]
+    before_word = np.append(0, np.cumsum(~goes_on))
+    return Sequence(np.where(kind > 0, mixed(kind), hashes[begins]), np.where(kind > 0, values, np.uint64(0)),
+                    before_word[ends] - before_word[ends - words.counts], np.append(begins, len(at))), exact
+
+
+def _windows(found: Sequence, size: int) -> tuple[np.ndarray, ...]:
+    """Windows of ``size`` entries: row, place in the text, hash, and whether it lies in one text with enough words."""
+    hashes = window_hashes(found.words, size)
     n = len(hashes)
-    row = np.repeat(np.arange(len(counts)), counts)[:n]
-    firsts = np.cumsum(counts) - counts
-    place = np.arange(n) - firsts[row]
-    hidden = np.concatenate([[0], np.cumsum(values > 0)])
-    whole = (place + WINDOW <= counts[row]) & (2 * (hidden[WINDOW:WINDOW + n] - hidden[:n]) <= WINDOW)
-    return row, place, hashes, whole, values
+    row = np.repeat(np.arange(len(found.counts)), found.counts)[:n]
+    place = np.arange(n) - (np.cumsum(found.counts) - found.counts)[row]
+    ordinary = np.concatenate([[0], np.cumsum(found.values == 0)])
+    enough = ordinary[size:size + n] - ordinary[:n] >= min(size, WINDOW // 2)
+    return row, place, hashes, (place + size <= found.counts[row]) & enough
+
 
+_WINDOW_TYPE = ("exact boolean, size int, place int, window long, hidden array<long>, "
+                "first_word int, next_word int, end_word int")
 
-_WINDOW_TYPE = "place int, window long, hidden array<long>"
 
+def _window_rows(df: DataFrame, keys: list[str], sizes: list[tuple[bool, int]] | None = None,
+                 wanted: np.ndarray | None = None) -> DataFrame:
+    """One row per window of each text, for benchmark items or documents.
 
-def _window_rows(df: DataFrame, keys: list[str], wanted: np.ndarray | None = None) -> DataFrame:
-    """One row (keys, place, window, hidden) per window; only those in the bitmap ``wanted``, if given."""
+    An item has windows of 8 entries, or one of the whole item where it is
+    shorter; items of fewer than 8 words match only as they stand.  Documents
+    have windows of all ``sizes`` (exact, size), of which only those in the
+    bitmap ``wanted`` are returned.
+    """
     bitmap = df.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
+    asked = sizes if sizes is not None else [(exact, size) for exact in (False, True) for size in range(1, WINDOW + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            row, place, hashes, keep, values = _windows(batch.column("text"))
-            if bitmap is not None:
-                keep = keep & bitmap.value[hashes >> np.uint64(64 - _FILTER_BITS)]
-            at = np.flatnonzero(keep)
-            hidden = values[at[:, None] + np.arange(WINDOW)].view(np.int64).ravel()
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(hidden))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k).take(pa.array(row[at])) for k in keys),
-                 pa.array(place[at], pa.int32()), pa.array(hashes[at].view(np.int64)), lists],
-                [*keys, "place", "window", "hidden"])
+            template, words = sequences(batch.column("text"))
+            first = np.cumsum(words.counts) - words.counts
+            for exact, size in asked:
+                found = words if exact else template
+                row, place, hashes, keep = _windows(found, size)
+                if exact:
+                    hashes = hashes ^ _EXACT
+                if bitmap is not None:
+                    keep = keep & bitmap.value[hashes >> np.uint64(64 - _FILTER_BITS)]
+                else:
+                    keep = keep & (np.minimum(found.counts, WINDOW)[row] == size) & (exact | (words.counts[row] >= WINDOW))
+                at = np.flatnonzero(keep)
+                hidden = found.values[at[:, None] + np.arange(size)].view(np.int64).ravel()
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(hidden))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(pa.array(row[at])) for k in keys),
+                     pa.array(np.full(len(at), exact)), pa.array(np.full(len(at), size), pa.int32()),
+                     pa.array(place[at], pa.int32()), pa.array(hashes[at].view(np.int64)), lists,
+                     *(pa.array(found.bounds[at + i] - first[row[at]], pa.int32()) for i in (0, 1, size))],
+                    [*keys, "exact", "size", "place", "window", "hidden", "first_word", "next_word", "end_word"])
 
     types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     return df.select(*keys, "text").mapInArrow(run, f"{types}, {_WINDOW_TYPE}")
@@ -105,34 +148,39 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that match an item of ``benchmark`` (item_id, text).
 
     One row (doc_key, doc_id, item_id, n_words, n_changed) per document and
-    item: the longest passage, and how many values differ in it.  ``doc_key``
+    item: the longest passage in words of the item, and how many values differ
+    in it.  ``doc_key``
     is ``document_key`` of the row, which also tells rows without an id apart.
-    Items and documents of fewer than 8 words match nothing, nor do null texts;
+    Items of fewer than 8 words match where they stand whole; null texts match nothing;
     equal documents are reported once; an empty table on either side gives an
     empty result.
 
     Only windows that a bitmap of 2 MB lets through leave the scan, so the
     documents' text is never shuffled whatever the benchmark's size.
     """
-    items = stored(_window_rows(benchmark.withColumn("item_key", F.xxhash64("item_id", "text")),
+    items = stored(_window_rows(benchmark.withColumn("item_key", F.xxhash64("item_id", "text")).dropDuplicates(["item_key"]),
                                 ["item_key", "item_id"]), "benchmark-windows")
-    sizes = items.groupBy("item_key").agg((F.max("place") + WINDOW).alias("item_words"))
+    lengths = items.groupBy("item_key", "exact").agg(F.max("end_word").alias("item_words"))
+    sizes = [(r.exact, r["size"]) for r in items.select("exact", "size").distinct().collect()]
     prefix = F.shiftrightunsigned("window", 64 - _FILTER_BITS)
     wanted = np.zeros(1 << _FILTER_BITS, bool)
     wanted[np.array(items.select(prefix.alias("p")).distinct().toArrow().column("p"), dtype=np.int64)] = True
 
-    found = _window_rows(docs.select("doc_id", "text", document_key(docs)), ["doc_key", "doc_id"], wanted).distinct()
+    found = _window_rows(docs.select("doc_id", "text", document_key(docs)), ["doc_key", "doc_id"], sizes, wanted)
+    found = found.select("doc_key", "doc_id", "place", "window", "hidden").distinct()
     values = F.zip_with("i.hidden", "d.hidden", lambda i, d: F.struct(i.alias("item"), d.alias("doc")))
     matched = (found.alias("d").join(items.alias("i"), "window")
-               .select("doc_key", "doc_id", "item_key", "item_id", F.col("d.place").alias("place"),
+               .select("doc_key", "doc_id", "item_key", "item_id", "exact", "first_word", "next_word", "end_word",
                        (F.col("d.place") - F.col("i.place")).alias("distance"),
                        F.filter(values, lambda v: v["item"] != 0).alias("values")))
-    passage = ["doc_key", "doc_id", "item_key", "item_id", "distance"]
+    passage = ["doc_key", "doc_id", "item_key", "item_id", "exact", "distance"]
     pairs = F.array_distinct(F.flatten(F.collect_set("values")))
+    # Each window adds its first entry's words, the last one all its words.
+    n_words = F.sum(F.col("next_word") - F.col("first_word")) + F.max("end_word") - F.max("next_word")
     return (matched.groupBy(*passage)
-            .agg((F.count_distinct("place") + WINDOW - 1).alias("n_words"), pairs.alias("pairs"))
+            .agg(n_words.alias("n_words"), pairs.alias("pairs"))
             .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
-            .join(sizes, "item_key")
+            .join(lengths, ["item_key", "exact"])
             .where(F.col("n_words") >= F.least(F.lit(MATCHED_WORDS), "item_words"))
             .groupBy("doc_key", "doc_id", "item_id")
             .agg(F.max(F.struct("n_words", F.size(F.filter("pairs", lambda v: v["item"] != v["doc"])).alias("n_changed")))

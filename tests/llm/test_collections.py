@@ -112,12 +112,26 @@ def test_benchmark_passages(spark):
             (6, None, "a", 1), (7, "too short", "a", 1), (8, " ".join(item.split()[:10]), "a", 1)]
     docs = spark.createDataFrame(rows, DOCS)
     got = {(r.doc_id, r.item_id): r.n_changed for r in benchmark_passages(docs, items).collect()}
-    assert got == {(1, 1): 2, (3, 2): 0, (None, 2): 0}
+    assert got == {(1, 1): 2, (3, 2): 0, (None, 2): 0, (7, 4): 0}
     left = without_benchmark(docs, items)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 5, 6, 7, 8]
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 5, 6, 8]
     assert benchmark_passages(docs, items.limit(0)).count() == 0 == benchmark_passages(docs.limit(0), items).count()
 
 
+# The questions of the next test are made up.
+def _passages(spark, item, text):
+    docs = spark.createDataFrame([(1, text, "a", 1)], DOCS)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    return [(r.n_words, r.n_changed) for r in benchmark_passages(docs, items).collect()]
+
+
+def test_benchmark_copies_of_numbers_and_of_short_items(spark):
+    row = "2 4 8 16 32 64 128 256 512 what is the next number in this row"
+    assert _passages(spark, row, f"Solve this: {row}") == [(17, 0)]
+    assert _passages(spark, "What is 12 times 9?", "he asked: what is 12 times 9") == [(5, 0)]
+    assert _passages(spark, "What is 12 times 9?", "he asked: what is 12 times 8") == []
+
+
 def _targets(sizes, weights=(1, 2, 3)):
     """Share by weight, stop at three times the size and share the excess again."""
     names = sorted(sizes, key=lambda s: (s is None, s))
