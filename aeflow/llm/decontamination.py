@@ -57,7 +57,9 @@ def sequences(texts: pa.Array) -> tuple[Sequence, Sequence]:
     """The texts' templates, and their words as they stand.
 
     A name is a capitalised word after a space and a word or comma, so not at
-    the start of a sentence, a line or the text.
+    the start of a sentence, a line or the text.  All words of one name and all
+    parts of one number (1,200 or 2.50) share a placeholder, so that a value
+    can change its number of words.
     """
     words = split_words(texts, _APART)
     # Letters of every script match in either case; lower-casing moves no word boundary.
@@ -79,7 +81,10 @@ def sequences(texts: pa.Array) -> tuple[Sequence, Sequence]:
     is_name = upper[at] & lower[np.minimum(at + 1, len(data) - 1)] & (data[at - 1] == ord(" ")) & inside
     is_unit[firsts] = is_name[firsts] = False
     kind = np.select([is_number, is_unit, is_name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    goes_on = np.zeros(len(at), bool)
+    # One character stands between the parts of a value: a space in names, a sign in numbers.
+    goes_on = (kind == np.append(np.uint64(0), kind[:-1])) & ~_APART[before] & (
+        (kind == _NAME) | (is_number & (data[at - 1] > ord(" "))))
+    goes_on[firsts] = False
     begins = np.flatnonzero(~goes_on)
     part = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
     with np.errstate(over="ignore"):

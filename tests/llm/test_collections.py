@@ -118,13 +118,19 @@ def test_benchmark_passages(spark):
     assert benchmark_passages(docs, items.limit(0)).count() == 0 == benchmark_passages(docs.limit(0), items).count()
 
 
-# The questions of the next test are made up.
+# The questions of the next two tests are made up.
 def _passages(spark, item, text):
     docs = spark.createDataFrame([(1, text, "a", 1)], DOCS)
     items = spark.createDataFrame([(1, item)], "item_id long, text string")
     return [(r.n_words, r.n_changed) for r in benchmark_passages(docs, items).collect()]
 
 
+def test_benchmark_values_may_change_their_number_of_words(spark):
+    question = "Anna pays {} dollars for each of the {} tickets and sells {} of them to her friend {} for 9 dollars"
+    asked = question.format(5, 12, 8, "Tom")
+    assert _passages(spark, asked, "So: " + question.format("2.50", "1,200", "4.75", "Mary Ann")) == [(22, 4)]
+
+
 def test_benchmark_copies_of_numbers_and_of_short_items(spark):
     row = "2 4 8 16 32 64 128 256 512 what is the next number in this row"
     assert _passages(spark, row, f"Solve this: {row}") == [(17, 0)]
