@@ -78,15 +78,19 @@ _FOREIGN = re.compile(r"[ ­Ͱ-ԯ٠-٩۰-۹०-९"
 _DIGIT_WORDS = dict(zero="0", one="1", two="2", three="3", four="4", five="5", six="6",
                     seven="7", eight="8", nine="9")
 _ONE_WORD = "|".join(_DIGIT_WORDS)
-# Four or more spelled digits in a row, with "plus" before and "dot" between them.
-_SPELLED = re.compile(rf"(?i)\b(?:plus[ ,-]+)?(?:{_ONE_WORD})(?:[ ,-]+(?:dot[ ,-]+)?(?:{_ONE_WORD})){{3,}}\b")
+_MORE_WORDS = rf"(?:[ ,-]+(?:dot[ ,-]+)?(?:{_ONE_WORD}))"
+# Spelled digits, with "plus" before and "dot" between them: four or more in a row, or any number beside a digit.
+_SPELLED = re.compile(rf"(?i)\b(?:plus[ ,-]+)?(?:{_ONE_WORD})(?:{_MORE_WORDS}{{3,}}\b"
+                      rf"|{_MORE_WORDS}{{0,2}}(?=[ ,.()-]{{1,3}}(?:dot[ ,-]+)?[0-9]))"
+                      rf"|(?:(?<=[0-9][ ,.()-])|(?<=[0-9][ ,.()-]{{2}})|(?<=[0-9] dot ))(?:{_ONE_WORD}){_MORE_WORDS}{{0,2}}\b")
 _SPELLED_PART = re.compile(rf"(?i)plus|dot|{_ONE_WORD}")
 _BRACKETED = re.compile(r"(?i)\s{0,3}[\[({<]\s{0,3}(at|dot|@|\.)\s{0,3}[\])}>]\s{0,3}")
 # "name at host dot tld": the words only count where both appear in this order.
 _WORDED = re.compile(r"(?i)(?<=[a-z0-9]) {1,3}at {1,3}(?=[a-z0-9.-]{1,63}(?: {1,3}dot {1,3}[a-z0-9-]{1,63})+)"
                      r"|(?<=[a-z0-9]) {1,3}dot {1,3}(?=[a-z0-9])")
 # Whether a lower-cased text can hold one of these disguises.
-_DISGUISED = re.compile(rf"[ \n,-](?:{_ONE_WORD})[ ,-]+(?:dot[ ,-]+)?(?:{_ONE_WORD})")
+_DISGUISED = re.compile(rf"[ \n,-](?:{_ONE_WORD})[ ,.()-]+(?:dot[ ,-]+)?(?:{_ONE_WORD}|[0-9])"
+                        rf"|[0-9][ ,.()-]{{1,2}}(?:{_ONE_WORD})\b")
 _SIGN_IN_BRACKETS = re.compile(r"[\[({<]\s{0,3}(?:at|dot|@|\.)\s{0,3}[\])}>]")
 
 
@@ -160,8 +164,8 @@ def identifiers(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All (kind, start, end, plain) of a text, by kind and start.
 
     Positions count code points and the end is exclusive.  ``plain`` tells
-    identifiers that stand undisguised in the source; a disguised one never
-    overlaps those.  Null and empty texts have none.
+    identifiers that stand undisguised in the source; a disguised one may
+    hold such a one as a part, but never lies within it.  Null and empty texts have none.
     """
     if not text:
         return []
@@ -171,19 +175,19 @@ def identifiers(text: str | None) -> list[tuple[str, int, int, bool]]:
         taken = sorted(span for spans in found.values() for span in spans)
         for kind, finder in FINDERS.items():
             spans = [plain.source_span(span) for span in finder(plain.text)]
-            hidden[kind] = _apart(spans, taken)
+            hidden[kind] = _not_within(spans, taken)
     return [(kind, start, end, is_plain) for kind in FINDERS
             for start, end, is_plain in sorted([(*s, True) for s in found[kind]] + [(*s, False) for s in hidden[kind]])]
 
 
-def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
-    """The spans that overlap none of ``taken``; both are sorted."""
+def _not_within(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans that none of ``taken`` covers whole; both are sorted."""
     kept, i, reach = [], 0, 0
     for start, end in spans:
-        while i < len(taken) and taken[i][0] < end:
+        while i < len(taken) and taken[i][0] <= start:
             reach = max(reach, taken[i][1])
             i += 1
-        if reach <= start:
+        if reach < end:
             kept.append((start, end))
     return kept
 

@@ -30,6 +30,9 @@ def _found(text):
     ("call plus one five five five zero one two three four", [
         ("phone", "plus one five five five zero one two three four", False)]),
     ("to joe@exаmple.com", [("email", "joe@exаmple.com", False)]),
+    ("to jоhn@example.com", [("email", "jоhn@example.com", False), ("email", "hn@example.com", True)]),
+    ("to john@mail.exаmple.com", [("email", "john@mail.ex", True), ("email", "john@mail.exаmple.com", False)]),
+    ("call +1 555 one two three 4567 now", [("phone", "+1 555 one two three 4567", False)]),
     ("we meet at noon", []), ("", []), (None, []),
 ])
 def test_identifiers(text, expected):
