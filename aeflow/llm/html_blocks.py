@@ -11,6 +11,8 @@ _NAME = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)
 _WORD = re.compile(r"[a-z]+")
 # Elements that are never shown as text of the page.
 _UNSEEN = frozenset("head script style noscript template textarea select svg math iframe object".split())
+# Of these, what holds no markup: without an end tag it takes the rest of the page.
+_RAW = frozenset("script style noscript textarea iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark "
                     "output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img br".split())
@@ -28,6 +30,25 @@ class Block:
     """Characters that stand in links."""
 
 
+def _ends(page: str, tag: str) -> dict[int, int]:
+    """Where each closed element of this tag ends, by the end of its start tag."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for m in re.compile(rf"(?i)<(?=/?{tag}[\s/>])").finditer(page):
+        if not (m := _TAG.match(page, m.start())):
+            continue
+        if not m.group(1):
+            if not _closes_itself(m):
+                opened.append(m.end())
+        elif opened:
+            ends[opened.pop()] = m.end()
+    return ends
+
+
+def _closes_itself(m: re.Match[str]) -> bool:
+    return m.group(2).lower() in ("svg", "math") and m.group(3).endswith("/")
+
+
 def blocks(page: str | None) -> list[Block]:
     """The page's texts between block-level tags, in order, with white space collapsed.
 
@@ -38,6 +59,7 @@ def blocks(page: str | None) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...], bool]] = []
     parts: list[str] = []
     linked, links = 0, 0
+    closed: dict[str, dict[int, int]] = {}
     page = page or ""
 
     def finish() -> None:
@@ -76,8 +98,13 @@ def blocks(page: str | None) -> list[Block]:
             continue
         at, tag = m.end(), m.group(2).lower()
         if tag in _UNSEEN and not m.group(1):
-            end = re.compile(rf"(?i)</{tag}\s*>").search(page, at)
-            at = end.end() if end else (at if tag == "head" else size)
+            if tag in _RAW or tag == "head":
+                end = re.compile(rf"(?i)</{tag}\s*>").search(page, at)
+                at = end.end() if end else (at if tag == "head" else size)
+            elif not _closes_itself(m):
+                if tag not in closed:
+                    closed[tag] = _ends(page, tag)
+                at = closed[tag].get(at, at)
             continue
         if tag not in _INLINE:
             finish()

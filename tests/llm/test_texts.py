@@ -69,6 +69,12 @@ def test_blocks_survive_broken_markup():
     assert blocks(None) == [] and blocks("") == []
 
 
+@pytest.mark.parametrize("before", [
+    "<svg width='5'/>", "<svg><path>", "<select><option>", "<object data='x'>", "<svg/><svg><svg></svg>no</svg>"])
+def test_blocks_after_elements_that_are_not_closed(before):
+    assert [b.text for b in blocks(f"{before}<p>text</p><svg>no</svg>")] == ["text"]
+
+
 def test_main_text_on_pages_not_trained_on(labeller):
     wrong = total = 0
     for page in labelled_pages(100, seed=99):
