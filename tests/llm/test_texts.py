@@ -144,6 +144,15 @@ def test_language_model_is_a_distribution(spark, work_dir):
     assert language_model.score(docs, empty).count() == 4
 
 
+def test_language_model_knows_what_follows_two_words(spark, work_dir):
+    """Only the word before b tells whether c or d follows."""
+    docs = spark.createDataFrame([(i, "a b c" if i % 2 else "e b d", 0) for i in range(40)], DOCS)
+    model = language_model.train(docs, work_dir)
+    asked = spark.createDataFrame([(1, "a b c", 0), (2, "a b d", 0)], DOCS)
+    got = {r.doc_id: r.score for r in language_model.score(asked, model).collect()}
+    assert got[1] > got[2] + 1
+
+
 def test_packing_round_trip():
     rng = np.random.default_rng(1)
     for bits in (1, 7, 16, 17, 32):
