@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeflow.llm import embedding_links, language_model, main_text, personal_data, quality, toxicity
+from aeflow.llm import (embedding_links, hard_negatives, language_model, main_text, merkle_manifest, packing,
+                        personal_data, quality, toxicity)
 from aeflow.llm.decontamination import benchmark_passages
 from aeflow.llm.mixing import planned_copies
 from aeflow.llm.near_duplicates import duplicate_classes
@@ -107,3 +108,25 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     found = main_text.extract(table(spark, tables_dir, "pages"), main_text.train())
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded and packed into sequences of 2048 tokens, with as few sequences as can be found."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return packing.pack(packing.encode(docs, word_tokenizer())).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh label is moved on by one, as a label error."""
+    vectors = table(spark, tables_dir, "embeddings")
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", mislabelled), F.col("vec_id") % 100 == 0)
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof of every document, checked against a copy that lost the line feeds of every other text."""
+    docs = table(spark, tables_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest.verify(merkle_manifest.build(docs, copy))
