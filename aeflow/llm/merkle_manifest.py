@@ -26,15 +26,17 @@ from aeflow.session import new_work_dir
 RUN = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
-TOP = -1
-"""The tree of subroots; a source's tree goes by the number of its first leaf."""
+TOP_LEVEL = 32
+"""Levels of the tree of subroots count from here, those of a source's tree from 0."""
 
 CLIMB = """
 WITH RECURSIVE climb(leaf, parent, digest, siblings, step) AS (
-    SELECT leaf, parent, if(n = 1, copy, sha2(concat(before, copy, after), 256)), concat(before, after), 0
+    SELECT leaf, parent, if(n = 1, copy, unhex(sha2(lower(hex(concat(before, copy, after))), 256))),
+           concat(before, after), 0
     FROM {leaves}
     UNION ALL
-    SELECT leaf, node.parent, sha2(concat(before, c.digest, after), 256), concat(before, after), step + 1
+    SELECT leaf, node.parent, unhex(sha2(lower(hex(concat(before, c.digest, after))), 256)),
+           concat(before, after), step + 1
     FROM climb c JOIN {nodes} node ON c.parent = node.node)
 SELECT * FROM climb LIMIT ALL
 """
@@ -84,35 +86,41 @@ def _numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
                                           (F.col("leaf") - F.col("shift")).alias("place"))
 
 
-def _node(tree: Column, level: int, place: Column) -> Column:
-    return F.struct(tree.cast("long").alias("tree"), F.lit(level).alias("level"), place.alias("place"))
+def _text(digests: Column) -> Column:
+    """Digests as lowercase hex."""
+    return F.lower(F.hex(digests))
 
 
-def _grow(rows: DataFrame, folder: str) -> tuple[list[DataFrame], DataFrame]:
+def _joined(*digests: Column) -> Column:
+    """The digest of digests; they are hashed as text and stored as bytes."""
+    return F.unhex(F.sha2(_text(F.concat(*digests)), 256))
+
+
+def _grow(rows: DataFrame, folder: str, lowest: int = 0) -> tuple[list[DataFrame], DataFrame]:
     """Write all levels of the trees in ``rows``; return the levels and the trees' tops.
 
-    ``rows`` holds (tree, n, place, node, digest): a node's tree, the number of
-    nodes of its level, its place among them, its name and its digest.  Further
-    columns stay with the lowest level.  The top of a source's tree has the name
+    ``rows`` holds (tree, n, place, first, digest): a node's tree, the number of
+    nodes of its level, its place among them, the number of the first leaf below it
+    and its digest.  Further columns stay with the lowest level.  A node's name is
+    made of its first leaf and its level; the top of a source's tree has the name
     that it bears in the tree of subroots.
     """
     run = Window.partitionBy("tree", F.floor(F.col("place") / RUN)).orderBy("place")
     widest, levels = rows.agg(F.max("n")).first()[0] or 0, []
     while not levels or widest > 1:
-        above = F.floor(F.col("place") / RUN)
-        is_last = (F.col("n") <= RUN) & (F.col("tree") != TOP)
-        parent = (F.when(is_last, _node(F.lit(TOP), 0, F.col("tree")))
-                  .otherwise(_node(F.col("tree"), len(levels) + 1, above)))
-        before = [F.coalesce(F.lag("digest", i).over(run), F.lit("")) for i in range(RUN - 1, 0, -1)]
-        after = [F.coalesce(F.lead("digest", i).over(run), F.lit("")) for i in range(1, RUN)]
-        path = f"{folder}/{len(levels)}"
-        (rows.withColumn("parent", parent).withColumn("before", F.concat(*before))
-         .withColumn("after", F.concat(*after)).write.parquet(path))
+        level = lowest + len(levels)
+        above = F.when(F.col("n") <= RUN, max(level + 1, TOP_LEVEL)).otherwise(level + 1)
+        before = [F.coalesce(F.lag("digest", i).over(run), F.lit(b"")) for i in range(RUN - 1, 0, -1)]
+        after = [F.coalesce(F.lead("digest", i).over(run), F.lit(b"")) for i in range(1, RUN)]
+        path = f"{folder}/{level}"
+        (rows.withColumn("node", F.shiftleft("first", 6) + level)
+         .withColumn("parent", F.shiftleft(F.first("first").over(run), 6) + above)
+         .withColumn("before", F.concat(*before)).withColumn("after", F.concat(*after)).write.parquet(path))
         levels.append(rows.sparkSession.read.parquet(path))
         widest = widest if len(levels) == 1 else -(-widest // RUN)
         rows = levels[-1].where((F.col("n") > 1) & (F.col("place") % RUN == 0)).select(
-            "tree", F.ceil(F.col("n") / RUN).alias("n"), above.alias("place"), F.col("parent").alias("node"),
-            F.sha2(F.concat("digest", "after"), 256).alias("digest"))
+            "tree", F.ceil(F.col("n") / RUN).alias("n"), F.floor(F.col("place") / RUN).alias("place"), "first",
+            _joined(F.col("digest"), F.col("after")).alias("digest"))
     tops = [level.where("n = 1").select("tree", "digest") for level in levels]
     return levels, reduce(DataFrame.unionByName, tops)
 
@@ -127,17 +135,18 @@ def build(docs: DataFrame, copy_text: Column | None = None) -> Manifest:
     own = leaf_digest()
     copy = own if copy_text is None else F.when(copy_text.eqNullSafe(F.col("text")), own).otherwise(leaf_digest(copy_text))
     # Texts are read once; from here on only digests move.
-    digests = stored(docs.select("doc_id", "source", own.alias("digest"), copy.alias("copy")), "merkle-digests")
+    digests = stored(docs.select("doc_id", "source", F.unhex(own).alias("digest"), F.unhex(copy).alias("copy")),
+                     "merkle-digests")
     folder = new_work_dir(docs.sparkSession, "merkle-nodes")
     leaves = _numbered(digests, ["source"], ["doc_id", "digest", "copy"]).withColumnRenamed("opened", "tree")
-    levels, subroots = _grow(leaves.withColumn("node", _node(F.col("tree"), 0, F.col("place"))), f"{folder}/sources")
-    top = _numbered(subroots.withColumnRenamed("tree", "source_tree"), [], ["source_tree"]).select(
-        F.lit(TOP).cast("long").alias("tree"), "n", "place",
-        _node(F.lit(TOP), 0, F.col("source_tree")).alias("node"), "digest")
-    top_levels, root = _grow(top, f"{folder}/root")
+    levels, subroots = _grow(leaves.withColumn("first", F.col("leaf")), f"{folder}/sources")
+    top = _numbered(subroots, [], ["tree"]).select(
+        F.lit(0).alias("tree"), "n", "place", F.col("tree").alias("first"), "digest")
+    top_levels, root = _grow(top, f"{folder}/root", TOP_LEVEL)
     links = [level.where("n > 1").select("node", "parent", "before", "after") for level in levels[1:] + top_levels]
     found = root.first()
-    return Manifest(levels[0], reduce(DataFrame.unionByName, links), subroots, found and found.digest)
+    return Manifest(levels[0], reduce(DataFrame.unionByName, links), subroots,
+                    found and found.digest.hex())
 
 
 def verify(manifest: Manifest) -> DataFrame:
@@ -150,10 +159,10 @@ def verify(manifest: Manifest) -> DataFrame:
     """
     steps = manifest.leaves.sparkSession.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes)
     in_order = F.array_sort(F.collect_list(F.struct("step", "siblings")))
-    climbed = steps.groupBy("leaf").agg(
-        F.sha2(F.array_join(F.transform(in_order, lambda s: s["siblings"]), ""), 256).alias("proof_sha256"),
-        F.max_by("digest", "step").alias("folded_root"))
-    subroots = manifest.subroots.withColumnRenamed("digest", "subroot")
+    proof = F.array_join(F.transform(in_order, lambda s: _text(s["siblings"])), "")
+    climbed = steps.groupBy("leaf").agg(F.sha2(proof, 256).alias("proof_sha256"),
+                                        _text(F.max_by("digest", "step")).alias("folded_root"))
+    subroots = manifest.subroots.select("tree", _text(F.col("digest")).alias("subroot"))
     return (manifest.leaves.select("leaf", "tree", "doc_id", "digest").join(subroots, "tree").join(climbed, "leaf")
-            .select("doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
+            .select("doc_id", _text(F.col("digest")).alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
                     "proof_sha256", "folded_root", (F.col("folded_root") == F.lit(manifest.root)).alias("verified")))
