@@ -5,28 +5,36 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aeflow import schemas
 from aeflow.plans import summary, symptom_ranking
 from aeflow.sources import results
-from aeflow.sources.release_files import ReleaseFile, find_year_files, scan_csv_lenient
+from aeflow.sources.release_files import ReleaseFile, find_year_files, line_problem, scan_records
 from aeflow.sources.store import Store
 
 
+UNUSABLE = ("id", "surplus")
+"""Problems that keep a line from being stored; lines with others are stored with nulls."""
+
+PROBLEM_LINES = ("file_name string, line bigint, vaers_id string, problem string, stored boolean, "
+                 "record string, year int")
+
+
 @dataclass
 class IngestReport:
-    """What one load did: tables written and (table, year) pairs skipped."""
+    """What one load did: tables written, (table, year) pairs skipped, and damaged lines per file."""
 
     written: list[str] = field(default_factory=list)
     skipped: list[tuple[str, int]] = field(default_factory=list)
+    problems: dict[str, int] = field(default_factory=dict)
 
 
-def read_release_file(spark: SparkSession, path: str, year: int) -> DataFrame:
-    """A release file's records, text columns, with the file year added."""
-    rows = scan_csv_lenient(spark, path, with_line_no=False)
-    return rows.withColumn("year", F.lit(year).cast("int"))
+def problem_table(table: str) -> str:
+    """The stored table that holds the damaged lines of ``table``'s files."""
+    return f"{table}_problems"
 
 
 def ingest_year(spark: SparkSession, release_root: str, year: int, current_year: int,
@@ -36,17 +44,17 @@ def ingest_year(spark: SparkSession, release_root: str, year: int, current_year:
     Files are found in ``<release_root>/<year>VAERSData`` by their '.csv'
     suffix and tagged with year and table from their names.  A table is
     created from its first file.  The current year is replaced whole (a
-    repeated load gives the same rows); a past year is appended once and
+    repeated load gives the same rows); a past year is loaded once and
     skipped, and reported, if the table already holds it.  Other years are
-    never touched.  Each table's write commits on its own and is safe to
-    repeat, so a stopped load is finished by running it again.
+    never touched.  All tables change together when the last file is written, so a
+    stopped load changes nothing and is finished by running it again.
     ``only_tables`` restricts the load to some of the tables.
     """
     report = IngestReport()
-    for f in find_year_files(spark, release_root, year):
-        if only_tables is not None and f.table not in only_tables:
-            continue
-        ingest_file(spark, f, current_year, store, report)
+    with store.one_version():
+        for f in find_year_files(spark, release_root, year):
+            if only_tables is None or f.table in only_tables:
+                ingest_file(spark, f, current_year, store, report)
     return report
 
 
@@ -54,19 +62,47 @@ def ingest_file(spark: SparkSession, f: ReleaseFile, current_year: int, store: S
                 report: IngestReport | None = None) -> IngestReport:
     """Apply one release file: replace its year if current, else load it once.
 
-    Both write the whole year in one step, so repeating a stopped load is safe.
+    No line is lost unnoticed.  Lines whose report id is unreadable or that have
+    surplus fields are kept apart, whole; lines with an unreadable number or missing
+    fields are stored with nulls.  Both kinds are listed in ``problem_table``, and the
+    stored lines and those kept apart add up to the file's lines.
     """
     report = report if report is not None else IngestReport()
-    rows = read_release_file(spark, f.path, f.year)
-    store.create_table(f.table, rows)
+    marks = ["_line", "_record", "_surplus"]
+    rows = scan_records(spark, f.path).withColumn("year", F.lit(f.year).cast("int"))
+    if not store.exists(f.table):
+        store.create_table(f.table, rows.where(F.coalesce(~line_problem({}).isin(*UNUSABLE), F.lit(True))).drop(*marks))
     if f.year != current_year and f.year in store.years(f.table):
         report.skipped.append((f.table, f.year))
         return report
-    store.replace_year(f.table, f.year, rows)
+    stored_types = {c.name: c.dataType.simpleString() for c in store.schema(f.table)}
+    rows = rows.withColumn("_problem", line_problem({c: stored_types[c] for c in rows.columns if c in stored_types}))
+    seen = Observation()
+    usable = F.coalesce(~F.col("_problem").isin(*UNUSABLE), F.lit(True))
+    checked = rows.observe(seen, F.count("_problem").alias("problems"))
+    store.replace_year(f.table, f.year, checked.where(usable).drop(*marks, "_problem"))
     report.written.append(f.table)
+    report.problems[f.file_name] = seen.get["problems"]
+    aside = problem_table(f.table)
+    if report.problems[f.file_name] or f.year in store.years(aside):
+        damaged = rows.where("_problem is not null").select(
+            F.lit(f.file_name).alias("file_name"), F.col("_line").alias("line"), "vaers_id",
+            F.col("_problem").alias("problem"), usable.alias("stored"), F.col("_record").alias("record"), "year")
+        store.create_table(aside, damaged, StructType.fromDDL(PROBLEM_LINES))
+        store.replace_year(aside, f.year, damaged)
     return report
 
 
+def problem_lines(store: Store, tables=schemas.STORED_TABLES) -> DataFrame:
+    """All damaged lines of the files that the stored tables were loaded from.
+
+    ``file_name, line, vaers_id, problem, stored, record, year``: the id as the file
+    has it, the problem (see ``line_problem``), whether the line was stored, and its text.
+    """
+    held = [store.table(problem_table(t)) for t in tables if store.exists(problem_table(t))]
+    return reduce(DataFrame.unionByName, held, store.spark.createDataFrame([], PROBLEM_LINES))
+
+
 def stored_rows(store: Store, tables=schemas.STORED_TABLES) -> DataFrame:
     """Every stored row tagged by table: ``table_name, vaers_id, year, row``.
 
@@ -95,6 +131,7 @@ def backfill(spark: SparkSession, releases: list[tuple[str, int]], current_year:
         r = ingest_year(spark, root, year, current_year, store)
         total.written.extend(r.written)
         total.skipped.extend(r.skipped)
+        total.problems.update(r.problems)
     return total
 
 

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeflow.sources.csv_records import csv_records
+
 # Field texts read as missing, as the common CSV readers of the data
 # science stack treat them by default.
 NA_MARKERS = (
@@ -34,6 +36,8 @@ RELEASE_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The same dialect for a record on its own.
+RECORD_OPTIONS = {k: v for k, v in RELEASE_CSV_OPTIONS.items() if k not in ("header", "encoding")}
 
 
 @dataclass(frozen=True)
@@ -117,23 +121,52 @@ def drop_invalid_bytes(c: Column) -> Column:
     return F.regexp_replace(c, REPLACEMENT_CHAR, "")
 
 
-def scan_csv_lenient(spark: SparkSession, path: str, with_line_no: bool = True) -> DataFrame:
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
     """Read one release CSV leniently, every column as text.
 
-    Header names are trimmed and lower-cased.  Quoted fields keep commas,
-    doubled quotes, line breaks and backslashes.  Invalid UTF-8 bytes are
-    dropped and missing-value markers become null; other values keep their
-    spaces.  ``line_no`` is the record's 1-based position in the file: a
-    file with quoted line breaks is read by one task from start to end, so
-    ids assigned straight after the scan follow file order.
+    Header names are trimmed and lower-cased.  Quoted fields keep commas, doubled
+    quotes, line breaks and backslashes.  Invalid UTF-8 bytes are dropped and
+    missing-value markers become null; other values keep their spaces.  A record
+    with fewer fields than the header is filled with nulls, and surplus fields are cut.
+
+    Three more columns tell of the record: ``_line``, its 1-based position in the
+    file, ``_record``, its text, and ``_surplus``, the number of fields that it has
+    more than the header, negative where some are missing.
+    """
+    header = [normalise_name(c) for c in spark.read.options(**RELEASE_CSV_OPTIONS).csv(path).columns]
+    if not header:
+        return spark.createDataFrame([], "vaers_id string, _line long, _record string, _surplus int")
+    places = [f"_{i}" for i in range(len(header))]
+    record = F.regexp_replace("record", r"\r\z", "")
+    fields = F.from_csv(record, ", ".join(f"{place} string" for place in places), RECORD_OPTIONS)
+    rows = csv_records(spark, path).where("number > 0").withColumn("fields", fields)
+    # Commas outside quotes separate fields.
+    bare = F.regexp_replace(record, r'"[^"]*+"', "")
+    n_fields = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+    return rows.select(*[null_markers(drop_invalid_bytes(F.col(f"fields.{place}"))).alias(name)
+                         for place, name in zip(places, header)],
+                       F.col("number").alias("_line"), record.alias("_record"),
+                       (n_fields - len(header)).alias("_surplus"))
+
+
+def line_problem(types: dict[str, str]) -> Column:
+    """What is wrong with a record that ``scan_records`` read, or null.
+
+    ``types`` names the type that each column is to have.  ``id`` and ``measure``: a
+    text stands where the report id or another number belongs; ``surplus`` and
+    ``missing``: the record has more or fewer fields than the header.  Of several
+    problems, one that keeps the record from being stored is named first.
     """
-    raw = spark.read.options(**RELEASE_CSV_OPTIONS).csv(path)
-    raw = raw.toDF(*[normalise_name(c) for c in raw.columns])
-    cleaned = raw.select(*[null_markers(drop_invalid_bytes(F.col(f"`{c}`"))).alias(c)
-                           for c in raw.columns])
-    if with_line_no:
-        cleaned = cleaned.withColumn("_line", F.monotonically_increasing_id() + 1)
-    return cleaned
+    unreadable = [F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast(kind).isNull()
+                  for c, kind in types.items() if kind != "string" and c != "vaers_id"]
+    wrong_id = F.col("vaers_id").isNotNull() & F.col("vaers_id").try_cast("bigint").isNull()
+    return (F.when(wrong_id, "id").when(F.col("_surplus") > 0, "surplus")
+            .when(reduce(Column.__or__, unreadable, F.lit(False)), "measure").when(F.col("_surplus") < 0, "missing"))
+
+
+def scan_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one release CSV, every column as text, with ``_line`` (see ``scan_records``)."""
+    return scan_records(spark, path).drop("_record", "_surplus")
 
 
 def scan_year(spark: SparkSession, root: str, year: int) -> dict[str, DataFrame]:
