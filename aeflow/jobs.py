@@ -18,7 +18,7 @@ from aeflow.operators import aggregates, cleaning, display, joins, ordering, per
 from aeflow.operators.releases import current_rows
 from aeflow.operators.releases import latest_release_rows as _latest_release_rows
 from aeflow.operators.releases import release_changes as _release_changes
-from aeflow.plans import outcomes, signals, summary, symptom_ranking, symptom_text
+from aeflow.plans import outcomes, signals, summary, summary_updates, symptom_ranking, symptom_text
 from aeflow.session import new_work_dir
 from aeflow.sources import release_files, results, sql_tables
 from aeflow.sources.tables import load_current, load_sources
@@ -420,6 +420,12 @@ def uncoded_symptoms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.uncoded_symptoms(cur.reports, cur.symptoms)
 
 
+def update_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary after each release, updated by recomputing only what the release touches."""
+    src = load_sources(spark, tables_dir)
+    return summary_updates.summary_after_each_release(src.vaccines, src.reports)
+
+
 def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the latest release of a year changed in each table."""
     src = load_sources(spark, tables_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeflow import schemas
-from aeflow.plans import summary, symptom_ranking
+from aeflow.plans import summary, symptom_ranking, symptom_text
 from aeflow.sources import results
 from aeflow.sources.release_files import ReleaseFile, find_year_files, line_problem, scan_records
 from aeflow.sources.store import Store
@@ -143,13 +143,16 @@ REFRESH_COLUMNS = (
 
 
 def refresh_reports(spark: SparkSession, release_root: str, year: int, current_year: int,
-                    store: Store, out_dir: str, rebuild: bool = True) -> DataFrame:
+                    store: Store, out_dir: str, rebuild: bool = True, dose_rule: str = "default",
+                    as_joined_text: bool = False) -> DataFrame:
     """Ingest a year, then rebuild and export the summary and the symptom ranking.
 
     With ``rebuild`` the three stored tables must exist (``data``, ``vax``,
     ``symptoms``); the summary and the ranking are computed from the stored
     tables, saved as tables and exported as CSV with a header and no index
-    column.  Returns both exports read back, tagged by result name.
+    column.  ``dose_rule`` holds for both; ``as_joined_text`` counts symptoms as
+    they stand in a cohort's joined text (see ``symptom_text``) instead of by
+    normalised term.  Returns both exports read back, tagged by result name.
     """
     ingest_year(spark, release_root, year, current_year, store)
     if not rebuild:
@@ -158,8 +161,10 @@ def refresh_reports(spark: SparkSession, release_root: str, year: int, current_y
     vax = store.table(schemas.STORED_VAX)
     data = store.table(schemas.STORED_DATA)
     sym = store.table(schemas.STORED_SYMPTOMS)
-    stats = results.save_table(summary.summary_report(vax, data), "stats_vis", f"{out_dir}/stats_vis")
-    top = results.save_table(symptom_ranking.top_symptoms(sym, vax), "top_ades", f"{out_dir}/top_ades")
+    ranking = (symptom_text.top_symptoms_compat(symptom_text.symptom_extract(sym, vax, dose_rule)) if as_joined_text
+               else symptom_ranking.top_symptoms(sym, vax, dose_rule=dose_rule))
+    stats = results.save_table(summary.summary_report(vax, data, dose_rule), "stats_vis", f"{out_dir}/stats_vis")
+    top = results.save_table(ranking, "top_ades", f"{out_dir}/top_ades")
     stats_csv = results.export_csv(stats, f"{out_dir}/stats_vis.csv")
     top_csv = results.export_csv(top, f"{out_dir}/top_ades.csv")
     none = F.lit(None)

@@ -13,7 +13,7 @@ REQUIRED_SUMMARY_FIELDS = ("vax_dose_series", "v_adminby", "numdays", "age_yrs",
 
 
 def summary_extract(vaccines: DataFrame, reports: DataFrame, dose_rule: str = "default",
-                    vaccine_type: str = "COVID19") -> DataFrame:
+                    vaccine_type: str = "COVID19", with_years: bool = False) -> DataFrame:
     """Vaccine lines of one type joined to their report, cleaned: the stats table.
 
     ``vaccines`` and ``reports`` are current rows.  Pairs are formed on the
@@ -21,17 +21,19 @@ def summary_extract(vaccines: DataFrame, reports: DataFrame, dose_rule: str = "d
     date is dropped (those null filters are pushed below the join into each
     side's scan), the site code is decoded and the dose bucketed.
     Output: ``vax_manu, vax_dose_series, v_adminby, vax_date, numdays,
-    age_yrs, vaers_id``.
+    age_yrs, vaers_id``; ``with_years`` adds the file years of both lines as
+    ``vaccine_year`` and ``report_year``.
     """
+    years = [[F.col("year").alias(name)] if with_years else [] for name in ("vaccine_year", "report_year")]
     covid = filter_vaccine_type(vaccines, vaccine_type).select(
-        "vaers_id", "vax_manu", "vax_dose_series")
-    rep = reports.select("vaers_id", "v_adminby", "vax_date", "numdays", "age_yrs")
+        "vaers_id", "vax_manu", "vax_dose_series", *years[0])
+    rep = reports.select("vaers_id", "v_adminby", "vax_date", "numdays", "age_yrs", *years[1])
     pairs = drop_incomplete(covid.join(rep, "vaers_id", "inner"), REQUIRED_SUMMARY_FIELDS)
     return pairs.select(
         "vax_manu",
         dose_bucket(dose_rule).alias("vax_dose_series"),
         decode_site("v_adminby").alias("v_adminby"),
-        "vax_date", "numdays", "age_yrs", "vaers_id",
+        "vax_date", "numdays", "age_yrs", "vaers_id", *(["vaccine_year", "report_year"] if with_years else []),
     )
 
 

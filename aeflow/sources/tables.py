@@ -15,9 +15,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     Parquet keeps the scan columnar: filters on ``year``, ``released_at`` or
     ``vax_type`` are pushed into the reader and only the referenced columns
-    are decoded.
+    are decoded.  ``released_at`` is a timestamp, also where the files hold one
+    without a time zone.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if dict(df.dtypes).get("released_at") == "timestamp_ntz":
+        df = df.withColumn("released_at", df.released_at.cast("timestamp"))
+    return df
 
 
 @dataclass(frozen=True)

@@ -42,18 +42,19 @@ def apply_files(batch: DataFrame, store: Store, current_year: int) -> list[str]:
     """Apply a micro-batch's files in arrival order; return their names.
 
     A batch lists a bounded number of file paths, so they are read to the
-    driver to schedule one load per file.
+    driver to schedule one load per file.  The store shows all of them at once.
     """
     spark = batch.sparkSession
     files = sorted(batch.collect(), key=lambda r: (r.modificationTime, r.path))
     applied = []
-    for r in files:
-        name = r.path.rsplit("/", 1)[-1]
-        if not name.endswith(".csv"):
-            continue
-        year, table = tag_file_name(name)
-        ingest_file(spark, ReleaseFile(r.path, name, year, table), current_year, store)
-        applied.append(name)
+    with store.one_version():
+        for r in files:
+            name = r.path.rsplit("/", 1)[-1]
+            if not name.endswith(".csv"):
+                continue
+            year, table = tag_file_name(name)
+            ingest_file(spark, ReleaseFile(r.path, name, year, table), current_year, store)
+            applied.append(name)
     return applied
 
 
