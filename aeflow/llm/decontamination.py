@@ -20,7 +20,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.llm.shared import mixed, split_words, stored, text_slices, window_hashes, word_hashes
+from aeflow.llm.shared import mixed, split_words, stored, text_slices, unused_name, window_hashes, word_hashes
 
 WINDOW = 8
 """Words per window."""
@@ -39,6 +39,8 @@ UNITS = ("mm cm m km g kg mg t l ml s ms min h hz kb mb gb tb v w kw usd eur gbp
 # All ASCII characters but letters and digits stand between words.
 _APART = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
+NAME_REACH = 50
+
 
 @dataclass(frozen=True)
 class Sequence:
@@ -53,11 +55,29 @@ class Sequence:
     """The first word of the texts that each entry stands for, and the end."""
 
 
+def _near_same(keys: np.ndarray, asked: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the entries ``asked`` stand near an entry of ``known`` with the same key."""
+    asked, known, near = np.flatnonzero(asked), np.flatnonzero(known), np.zeros(len(keys), bool)
+    if len(known) == 0:
+        return near
+    distinct, rank = np.unique(keys[known], return_inverse=True)
+    width = len(keys) + 2 * NAME_REACH  # no place of one key comes near those of the next
+    places = np.sort(rank * width + known)
+    own = np.searchsorted(distinct, keys[asked])
+    held = distinct[np.minimum(own, len(distinct) - 1)] == keys[asked]
+    place = own * width + asked
+    after = np.searchsorted(places, place)
+    gap = np.minimum(np.abs(places[np.minimum(after, len(places) - 1)] - place), np.abs(place - places[np.maximum(after - 1, 0)]))
+    near[asked[held & (gap <= NAME_REACH)]] = True
+    return near
+
+
 def sequences(texts: pa.Array) -> tuple[Sequence, Sequence]:
     """The texts' templates, and their words as they stand.
 
-    A name is a capitalised word after a space and a word or comma, so not at
-    the start of a sentence, a line or the text.  All words of one name and all
+    A name is a capitalised word after a space and a word or comma.  At the start
+    of a sentence, a line or the text it is one if it stands as a name not more than
+    ``NAME_REACH`` words away.  All words of one name and all
     parts of one number (1,200 or 2.50) share a placeholder, so that a value
     can change its number of words.
     """
@@ -80,6 +100,9 @@ def sequences(texts: pa.Array) -> tuple[Sequence, Sequence]:
     inside = ~_APART[before] | (before == ord(","))
     is_name = upper[at] & lower[np.minimum(at + 1, len(data) - 1)] & (data[at - 1] == ord(" ")) & inside
     is_unit[firsts] = is_name[firsts] = False
+    is_capital = upper[at] & lower[np.minimum(at + 1, len(data) - 1)]
+    is_name |= _near_same(mixed(hashes + np.repeat(np.arange(len(words.counts)), words.counts).astype(np.uint64)),
+                          is_capital & ~is_name, is_name)
     kind = np.select([is_number, is_unit, is_name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
     # One character stands between the parts of a value: a space in names, a sign in numbers.
     goes_on = (kind == np.append(np.uint64(0), kind[:-1])) & ~_APART[before] & (
@@ -107,7 +130,7 @@ def _windows(found: Sequence, size: int) -> tuple[np.ndarray, ...]:
 
 
 _WINDOW_TYPE = ("exact boolean, size int, place int, window long, hidden array<long>, "
-                "first_word int, next_word int, end_word int")
+                "first_word int, end_word int")
 
 
 def _window_rows(df: DataFrame, keys: list[str], sizes: list[tuple[bool, int]] | None = None,
@@ -142,8 +165,8 @@ def _window_rows(df: DataFrame, keys: list[str], sizes: list[tuple[bool, int]] |
                     [*(batch.column(k).take(pa.array(row[at])) for k in keys),
                      pa.array(np.full(len(at), exact)), pa.array(np.full(len(at), size), pa.int32()),
                      pa.array(place[at], pa.int32()), pa.array(hashes[at].view(np.int64)), lists,
-                     *(pa.array(found.bounds[at + i] - first[row[at]], pa.int32()) for i in (0, 1, size))],
-                    [*keys, "exact", "size", "place", "window", "hidden", "first_word", "next_word", "end_word"])
+                     *(pa.array(found.bounds[at + i] - first[row[at]], pa.int32()) for i in (0, size))],
+                    [*keys, "exact", "size", "place", "window", "hidden", "first_word", "end_word"])
 
     types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     return df.select(*keys, "text").mapInArrow(run, f"{types}, {_WINDOW_TYPE}")
@@ -160,7 +183,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     equal documents are reported once; an empty table on either side gives an
     empty result.
 
-    Only windows that a bitmap of 2 MB lets through leave the scan, so the
+    Only windows that a bitmap of 16 MB lets through leave the scan, so the
     documents' text is never shuffled whatever the benchmark's size.
     """
     items = stored(_window_rows(benchmark.withColumn("item_key", F.xxhash64("item_id", "text")).dropDuplicates(["item_key"]),
@@ -175,13 +198,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = found.select("doc_key", "doc_id", "place", "window", "hidden").distinct()
     values = F.zip_with("i.hidden", "d.hidden", lambda i, d: F.struct(i.alias("item"), d.alias("doc")))
     matched = (found.alias("d").join(items.alias("i"), "window")
-               .select("doc_key", "doc_id", "item_key", "item_id", "exact", "first_word", "next_word", "end_word",
+               .select("doc_key", "doc_id", "item_key", "item_id", "exact", "first_word", "end_word",
                        (F.col("d.place") - F.col("i.place")).alias("distance"),
                        F.filter(values, lambda v: v["item"] != 0).alias("values")))
     passage = ["doc_key", "doc_id", "item_key", "item_id", "exact", "distance"]
     pairs = F.array_distinct(F.flatten(F.collect_set("values")))
-    # Each window adds its first entry's words, the last one all its words.
-    n_words = F.sum(F.col("next_word") - F.col("first_word")) + F.max("end_word") - F.max("next_word")
+    # Words that any window covers, counted from window to window.
+    n_words = F.aggregate(
+        F.array_sort(F.collect_set(F.struct("first_word", "end_word"))),
+        F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
+        lambda seen, w: F.struct((seen["n"] + F.greatest(w["end_word"] - F.greatest(w["first_word"], seen["upto"]), F.lit(0)))
+                                 .alias("n"), F.greatest(seen["upto"], w["end_word"]).alias("upto")))["n"]
     return (matched.groupBy(*passage)
             .agg(n_words.alias("n_words"), pairs.alias("pairs"))
             .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
@@ -200,5 +227,7 @@ def document_key(docs: DataFrame) -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` less the documents that hold a benchmark passage, columns unchanged."""
-    held = benchmark_passages(docs, benchmark).select(F.col("doc_key").alias("_held")).distinct()
-    return docs.join(held, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_held"), "left_anti")
+    # Written keys have a known size: few enough, they are sent to the documents, whose texts then stay in place.
+    key = unused_name(docs, "held")
+    held = stored(benchmark_passages(docs, benchmark).select(F.col("doc_key").alias(key)).distinct(), "benchmark-documents")
+    return docs.join(held, F.xxhash64(docs["doc_id"], docs["text"]) == F.col(key), "left_anti")

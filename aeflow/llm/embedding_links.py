@@ -79,6 +79,17 @@ def _binned(vectors: DataFrame, reach: float) -> DataFrame:
         run, f"row long, vec_id long, label {label}, dim int, block int, bin long, home boolean, vector binary")
 
 
+def _block_distances(difference: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Squared length of each difference within one block, given the block's columns of the rotation.
+
+    Summed coordinate by coordinate, so that a pair gets the same number in every task.
+    """
+    turned = np.zeros((len(difference), turn.shape[1]))
+    for place, row in zip(difference.T, turn):
+        turned += place[:, None] * row
+    return (turned**2).sum(axis=1)
+
+
 def _links_of(table: pa.Table, least_cosine: float) -> pa.Table:
     """Links between the home vectors and the visitors of one pair of chunks.
 
@@ -91,22 +102,25 @@ def _links_of(table: pa.Table, least_cosine: float) -> pa.Table:
     is_home, is_visitor = (table.column(c).to_numpy() for c in ("as_home", "as_visitor"))
     unit = _unit(x)
     blocks = np.array_split(np.arange(dim), min(BLOCKS, dim))
-    budget = (2 - 2 * least_cosine) / len(blocks) + _ROUNDING
-    parts = [(unit @ rotation(dim)[:, columns]).astype(np.float32) for columns in blocks]
-    mine, squares = parts[block], (parts[block] ** 2).sum(axis=1)
+    # A pair belongs to the first block in which it lies within the budget.  Bins and the
+    # first filter reach a little further, so that block is sure to meet it.
+    budget = (2 - 2 * least_cosine) / len(blocks) * (1 + 1e-6)
+    turns = [rotation(dim)[:, columns] for columns in blocks]
+    mine = (unit @ turns[block]).astype(np.float32)
+    squares = (mine**2).sum(axis=1)
     home, visitor = np.flatnonzero(is_home), np.flatnonzero(is_visitor)
     found = []
     for i in range(0, len(home), 512):
         h = home[i:i + 512]
         gap = squares[h][:, None] + squares[visitor] - 2 * (mine[h] @ mine[visitor].T)
-        a, b = np.nonzero(gap <= budget)
+        a, b = np.nonzero(gap <= budget + _ROUNDING)
         a, b = h[a], visitor[b]
-        new = row[a] != row[b]
-        for earlier in parts[:block]:  # a pair that an earlier block finds is counted there
-            new[new] = ((earlier[a[new]] - earlier[b[new]]) ** 2).sum(axis=1) > budget
-        a, b = a[new], b[new]
-        linked = np.einsum("ij,ij->i", unit[a], unit[b]) >= least_cosine
-        found.append((a[linked], b[linked]))
+        linked = (row[a] != row[b]) & (np.einsum("ij,ij->i", unit[a], unit[b]) >= least_cosine)
+        a, b = a[linked], b[linked]
+        for i, turn in enumerate(turns[:block + 1]):
+            within = _block_distances(unit[a] - unit[b], turn) <= budget
+            a, b = (a[within], b[within]) if i == block else (a[~within], b[~within])
+        found.append((a, b))
     a, b = (np.concatenate(side) if found else np.empty(0, np.int64) for side in zip(*found))
     counts = np.bincount(a, minlength=len(row))
     # Of all links keep a star for each connected part.

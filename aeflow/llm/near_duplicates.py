@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.llm.components import connected_components
-from aeflow.llm.shared import mixed, stored, text_slices, window_hashes, word_hashes
+from aeflow.llm.shared import mixed, stored, text_slices, unused_name, window_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -288,6 +288,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of near-duplicates, columns unchanged."""
-    kept = duplicate_classes(docs).where("kept").select(F.col("row_key").alias("_kept")).distinct()
-    rows = docs.withColumn("_kept", _row_key(docs)).join(kept, "_kept", "left_semi")
-    return rows.dropDuplicates(["_kept"]).select(*docs.columns)
+    key = unused_name(docs, "kept")
+    kept = duplicate_classes(docs).where("kept").select(F.col("row_key").alias(key)).distinct()
+    rows = docs.withColumn(key, _row_key(docs)).join(kept, key, "left_semi")
+    return rows.dropDuplicates([key]).select(*docs.columns)

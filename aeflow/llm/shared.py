@@ -43,6 +43,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer name where ``df`` has such a column."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly (the splitmix64 finaliser)."""
     with np.errstate(over="ignore"):

@@ -44,7 +44,12 @@ def bits_for(vocab_size: int) -> int:
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    """Ids as whole blocks of ``bits`` bits each."""
+    """Ids as whole blocks of ``bits`` bits each, packed some blocks at a time to bound memory."""
+    step = 64 * BLOCK
+    return b"".join(_pack(ids[i:i + step], bits) for i in range(0, len(ids), step))
+
+
+def _pack(ids: np.ndarray, bits: int) -> bytes:
     ids = np.concatenate([ids.astype(np.uint32), np.zeros(-len(ids) % BLOCK, np.uint32)])
     if bits in (8, 16, 32):
         return ids.astype(f"<u{bits // 8}").tobytes()

@@ -10,7 +10,7 @@ import pytest
 
 from aeflow.llm.components import connected_components
 from aeflow.llm.decontamination import benchmark_passages, without_benchmark
-from aeflow.llm.embedding_links import link_embeddings
+from aeflow.llm.embedding_links import link_embeddings, rotation
 from aeflow.llm.mixing import mixed_documents, planned_copies
 from aeflow.llm.near_duplicates import duplicate_classes, shingles, similarity, without_duplicates
 from aeflow.llm.shared import word_hashes
@@ -138,6 +138,25 @@ def test_benchmark_copies_of_numbers_and_of_short_items(spark):
     assert _passages(spark, "What is 12 times 9?", "he asked: what is 12 times 8") == []
 
 
+def test_benchmark_names_that_start_sentences(spark):
+    question = "{0} has {1} apples. {0} gives {2} apples to {3}. How many apples does {0} have left?"
+    asked, changed = question.format("Anna", 12, 5, "Tom"), question.format("Peter", 9, 4, "Mary Ann")
+    assert _passages(spark, asked, f"What do you think? {changed} Tell me.") == [(17, 4)]
+
+
+def test_benchmark_copies_with_one_word_changed(spark):
+    words = _text(random.Random(9), 20).split()
+    assert _passages(spark, " ".join(words), " ".join([*words[:11], "other", *words[12:]])) == [(19, 0)]
+
+
+def test_filters_keep_columns_named_like_their_own(spark):
+    rows = [(1, "a text that nobody else has", 1, 2), (2, "what is the next number in this row", 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int, Held int")
+    items = spark.createDataFrame([(1, rows[1][1])], "item_id long, text string")
+    assert [tuple(r) for r in without_benchmark(docs, items).collect()] == rows[:1]
+    assert sorted(map(tuple, without_duplicates(docs).collect())) == rows
+
+
 def _targets(sizes, weights=(1, 2, 3)):
     """Share by weight, stop at three times the size and share the excess again."""
     names = sorted(sizes, key=lambda s: (s is None, s))
@@ -177,6 +196,20 @@ def test_mix_meets_targets(spark):
     assert planned_copies(docs.limit(0)).count() == 0
 
 
+def test_links_at_the_edges_of_blocks(spark):
+    # Pairs that differ within one block of coordinates only, by about its whole share.
+    rng, turn = np.random.default_rng(8), rotation(16)
+    rows = []
+    for k in range(300):
+        x, step = rng.normal(size=16), np.zeros(16)
+        x /= np.linalg.norm(x)
+        step[4 * (k % 4)] = np.sqrt(0.035) * (1 + rng.choice([-1, 0, 1]) * 10.0 ** -rng.integers(2, 9))
+        y = x + turn @ step
+        rows += [(2 * k, x.tolist(), k), (2 * k + 1, (y / np.linalg.norm(y)).tolist(), k)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert {r.n_links for r in link_embeddings(vectors).collect()} == {1}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(12, 16))
