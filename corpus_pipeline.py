@@ -14,7 +14,7 @@ from aeflow.llm.decontamination import without_benchmark
 from aeflow.llm.mixing import mixed_documents
 from aeflow.llm.near_duplicates import without_duplicates
 from aeflow.llm.queries import GOOD_FROM, word_tokenizer
-from aeflow.llm.shared import stored, table
+from aeflow.llm.shared import stored, table, unused_name
 from aeflow.llm.token_files import read_token_files, write_token_files
 from aeflow.session import new_work_dir
 
@@ -22,8 +22,10 @@ from aeflow.session import new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score(docs, quality.train(docs, labels))
-    return scored.where(F.col("quality_score") >= GOOD_FROM).select(*docs.columns)
+    # A document column named like the score goes by another name meanwhile.
+    named = docs.withColumnRenamed("quality_score", unused_name(docs, "quality_score"))
+    scored = quality.score(named, quality.train(docs, labels))
+    return scored.where(F.col("quality_score") >= GOOD_FROM).drop("quality_score").toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
