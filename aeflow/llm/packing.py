@@ -47,7 +47,7 @@ def encode(docs: DataFrame, tokenizer_file: str, room: int = ROOM, end_id: int =
         encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(room + 1, np.int64)
         for batch in text_slices(batches):
-            ids, n = encoder(batch.column("text").fill_null("").to_pylist())
+            ids, n = encoder(batch.column("text"))
             ids = np.insert(ids, np.cumsum(n), end_id).astype("<u4")
             n = n + 1
             n_pieces = -(-n // room)

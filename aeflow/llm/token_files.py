@@ -18,12 +18,14 @@ sort in ascending doc_id order.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +117,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str, keep: int = 1_000_000):
+        # Spark runs a task per core, so a task's tokenizer keeps to one.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -137,18 +141,20 @@ class WordEncoder:
         self.ids = np.concatenate(ids)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))])
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the number of ids of each text."""
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the number of ids of each text; null texts have none."""
         if len(self.known) > self.keep:
             self._forget()
-        words = [w for text in texts for w in text.split(" ")]
-        if new := list(set(words).difference(self.known)):
+        parts = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
+        words = parts.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if new := [word for word in distinct if word not in self.known]:
             self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(words.indices)]
         lengths = self.starts[at + 1] - self.starts[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], lengths)]
-        text_ends = np.cumsum([0, *(text.count(" ") + 1 for text in texts)])
+        text_ends = np.append(0, np.cumsum(np.asarray(parts.value_lengths())))
         return ids, np.diff(ends[text_ends])
 
 
@@ -185,12 +191,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                                                "n_tokens": [int(every.sum())]})
 
         for batch in text_slices(batches):
-            texts = batch.column("text").to_pylist()
+            texts = batch.column("text")
             found, n = encode(texts)
             doc_ids.append(batch.column("doc_id").cast(pa.int64()).fill_null(NULL_ID).to_numpy(zero_copy_only=False))
             ids.append(np.insert(found, np.cumsum(n), end_id))
             lengths.append(n + 1)
-            size += sum(map(len, texts))
+            size += pc.sum(pc.utf8_length(texts)).as_py()
             if size >= FILE_BYTES:
                 yield flush()
                 n_files += 1
