@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeflow.llm.shared import stored, text_slices
-from aeflow.llm.token_files import WordEncoder
+from aeflow.llm.token_files import word_encoder
 
 ROOM = 2048
 """Tokens of a sequence."""
@@ -44,7 +44,7 @@ def encode(docs: DataFrame, tokenizer_file: str, room: int = ROOM, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         seen = np.zeros(room + 1, np.int64)
         for batch in text_slices(batches):
             ids, n = encoder(batch.column("text"))

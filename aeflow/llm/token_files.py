@@ -22,6 +22,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -145,17 +146,24 @@ class WordEncoder:
         """All ids in one array, and the number of ids of each text; null texts have none."""
         if len(self.known) > self.keep:
             self._forget()
-        parts = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
+        # The tokenizer lowers letters and drops line feeds like spaces, so this only makes fewer distinct words.
+        # Line feeds go first: pyarrow's ascii_lower misplaces the texts of a sliced array.
+        plain = pc.ascii_lower(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "))
+        parts = pc.split_pattern(plain, " ")
         words = parts.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if new := [word for word in distinct if word not in self.known]:
             self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[np.asarray(words.indices)]
-        lengths = self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], lengths)]
+        found = pa.LargeListArray.from_arrays(self.starts, self.ids).take(pa.array(at))
         text_ends = np.append(0, np.cumsum(np.asarray(parts.value_lengths())))
-        return ids, np.diff(ends[text_ends])
+        return found.values.to_numpy(), np.diff(np.asarray(found.offsets)[text_ends])
+
+
+@lru_cache(1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -178,7 +186,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = WordEncoder(tokenizer_file)
+        encode = word_encoder(tokenizer_file)
         bits = bits_for(encode.tokenizer.get_vocab_size())
         part, n_files = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, size = [], [], [], 0
