@@ -18,7 +18,10 @@ from aeflow.operators import aggregates, cleaning, display, joins, ordering, per
 from aeflow.operators.releases import current_rows
 from aeflow.operators.releases import latest_release_rows as _latest_release_rows
 from aeflow.operators.releases import release_changes as _release_changes
-from aeflow.plans import outcomes, signals, summary, summary_updates, symptom_ranking, symptom_text
+from aeflow.plans import (
+    outcomes, report_checks, signals, summary, summary_updates, symptom_ranking, symptom_sets as _symptom_sets,
+    symptom_text,
+)
 from aeflow.session import new_work_dir
 from aeflow.sources import release_files, results, sql_tables
 from aeflow.sources.tables import load_current, load_sources
@@ -420,6 +423,36 @@ def uncoded_symptoms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.uncoded_symptoms(cur.reports, cur.symptoms)
 
 
+def emerging_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week in which each symptom first stood out among a vaccine type's reports."""
+    cur = load_current(spark, tables_dir)
+    return signals.emerging_signals(cur.reports, cur.vaccines, cur.symptoms)
+
+
+def symptom_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symptoms that at least one in a hundred COVID-19 reports names together."""
+    cur = load_current(spark, tables_dir)
+    return _symptom_sets.symptom_sets(cur.symptoms, cur.vaccines)
+
+
+def outcome_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each report of the latest year is to be serious, judged by earlier years."""
+    cur = load_current(spark, tables_dir)
+    return outcomes.outcome_risk(cur.reports, cur.vaccines, cur.symptoms, new_work_dir(spark, "report-traits"))
+
+
+def contradictory_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports whose fields contradict each other, by kind of contradiction."""
+    cur = load_current(spark, tables_dir)
+    return report_checks.contradictory_reports(cur.reports, cur.vaccines, cur.symptoms)
+
+
+def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that tell of the same case under different ids."""
+    cur = load_current(spark, tables_dir)
+    return report_checks.duplicate_reports(cur.reports, cur.symptoms)
+
+
 def update_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary after each release, updated by recomputing only what the release touches."""
     src = load_sources(spark, tables_dir)

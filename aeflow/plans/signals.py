@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeflow.functions.dates import calendar_day
 from aeflow.functions.text import normalise_term
 from aeflow.schemas import SYMPTOM_SLOTS
 
+SIGNAL_REPORTS = 3
+"""Fewer reports of a term never stand out."""
+SIGNAL_RATIO = 2
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
@@ -16,6 +20,12 @@ def _slots(symptoms: DataFrame) -> DataFrame:
     return symptoms.select("vaers_id", F.explode(F.array(*SYMPTOM_SLOTS)).alias("slot")).where("slot is not null")
 
 
+def report_terms(symptoms: DataFrame) -> DataFrame:
+    """(vaers_id, cleaned_symptoms): each term that a report names, once."""
+    return (_slots(symptoms).select("vaers_id", normalise_term("slot").alias("cleaned_symptoms"))
+            .where("cleaned_symptoms <> ''").distinct())
+
+
 def symptom_signals(vaccines: DataFrame, symptoms: DataFrame) -> DataFrame:
     """Proportional reporting ratio of each vaccine type and symptom term.
 
@@ -23,8 +33,7 @@ def symptom_signals(vaccines: DataFrame, symptoms: DataFrame) -> DataFrame:
     share among all other reports; it is null if no other report names it.
     Only reports with both a vaccine line and a term count, each once.
     """
-    terms = (_slots(symptoms).select("vaers_id", normalise_term("slot").alias("cleaned_symptoms"))
-             .where("cleaned_symptoms <> ''").distinct())
+    terms = report_terms(symptoms)
     types = vaccines.select("vaers_id", "vax_type").distinct()
     typed = types.join(terms, "vaers_id", "left_semi")
     per_type = typed.groupBy("vax_type").agg(F.count("*").alias("type_reports"))
@@ -40,6 +49,66 @@ def symptom_signals(vaccines: DataFrame, symptoms: DataFrame) -> DataFrame:
         F.when(elsewhere > 0, share / (elsewhere / others)).alias("prr"))
 
 
+def emerging_signals(reports: DataFrame, vaccines: DataFrame, symptoms: DataFrame) -> DataFrame:
+    """The week in which each symptom first stood out among a vaccine type's reports.
+
+    Reports count from the week they were first received in.  After each week, a
+    term stands out for a type if at least ``SIGNAL_REPORTS`` of the type's
+    reports name it and its share among them is at least ``SIGNAL_RATIO`` times
+    its share among all other reports.  ``reports`` and ``prr`` are those of the
+    first such week; ``lasting`` tells whether the term still stands out at the end.
+
+    A pair's own counts change only in weeks that bring reports with the term.
+    One row per such week is shuffled; the weeks up to the next are filled in
+    from the weekly totals of the types, whose number does not grow with the reports.
+    """
+    received = (reports.groupBy("vaers_id").agg(F.min(calendar_day("recvdate")).alias("day")).where("day is not null")
+                .select("vaers_id", F.trunc("day", "week").alias("week")))
+    terms = report_terms(symptoms)
+    types = vaccines.select("vaers_id", "vax_type").distinct()
+    typed = types.join(terms, "vaers_id", "left_semi").join(received, "vaers_id")
+    termed = terms.join(types, "vaers_id", "left_semi").join(received, "vaers_id")
+
+    def so_far(n: str, *keys: str) -> Column:
+        return F.sum(n).over(Window.partitionBy(*keys).orderBy("week"))
+
+    # One row per week in which reports came in.
+    weeks = (typed.select("vaers_id", "week").distinct().groupBy("week").agg(F.count("*").alias("n"))
+             .select("week", F.sum("n").over(Window.partitionBy(F.lit(0)).orderBy("week")).alias("everyone")))
+    by_type = typed.groupBy("vax_type", "week").agg(F.count("*").alias("n"))
+    totals = (by_type.select("vax_type").distinct()
+              .withColumn("weeks", weeks.agg(F.collect_list(F.struct("week", "everyone"))).scalar())
+              .select("vax_type", F.inline("weeks")).join(by_type, ["vax_type", "week"], "left")
+              .select("vax_type", F.col("week").alias("at"), "everyone",
+                      F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("vax_type").orderBy("week")).alias("of_type")))
+
+    both = (termed.join(types, "vaers_id").groupBy("vax_type", "cleaned_symptoms", "week")
+            .agg(F.count("*").alias("n")))
+    pairs = both.groupBy("vax_type", "cleaned_symptoms").agg(F.sum("n").alias("n")).where(F.col("n") >= SIGNAL_REPORTS)
+    by_term = termed.groupBy("cleaned_symptoms", "week").agg(F.count("*").alias("n")).select(
+        "cleaned_symptoms", "week", so_far("n", "cleaned_symptoms").alias("with_term"))
+    pair = ["vax_type", "cleaned_symptoms"]
+    spans = (pairs.drop("n").join(by_term, "cleaned_symptoms").join(both, [*pair, "week"], "left")
+             .withColumn("reports", so_far("n", *pair))
+             .withColumn("until", F.lead("week").over(Window.partitionBy(*pair).orderBy("week")))
+             .where(F.col("reports") >= SIGNAL_REPORTS))
+
+    # Products of counts are compared exactly, so that a share of just twice the other counts.
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("reports", "with_term", "everyone", "of_type")}
+    others = F.col("everyone") - F.col("of_type")
+    stands_out = (others > 0) & (exact["reports"] * (exact["everyone"] - exact["of_type"])
+                                 >= SIGNAL_RATIO * (exact["with_term"] - exact["reports"]) * exact["of_type"])
+    elsewhere = F.col("with_term") - F.col("reports")
+    prr = F.when(elsewhere > 0, (F.col("reports") / F.col("of_type")) / (elsewhere / others))
+    weekly = (spans.join(totals, "vax_type").where("at >= week and (until is null or at < until)")
+              .withColumn("stands_out", stands_out).withColumn("prr", F.when(F.col("stands_out"), prr)))
+    return (weekly.groupBy(*pair)
+            .agg(F.min(F.when(F.col("stands_out"), F.struct("at", "reports", "prr"))).alias("first"),
+                 F.max(F.struct("at", "stands_out"))["stands_out"].alias("lasting"))
+            .where("first is not null")
+            .select(*pair, F.col("first.at").alias("first_week"), "first.reports", "first.prr", "lasting"))
+
+
 def _words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(F.col(text), F.lit(_WORD), F.lit(0)), F.lower)
 

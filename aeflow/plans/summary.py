@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.functions.codes import decode_site, dose_bucket
+from aeflow.functions.dates import calendar_day
 from aeflow.operators.aggregates import cohort_stats
 from aeflow.operators.cleaning import drop_incomplete, filter_vaccine_type
 
@@ -59,7 +60,6 @@ def cohort_trend(extract: DataFrame) -> DataFrame:
     ``month`` is the first day of the month of ``vax_date`` (``MM/DD/YYYY``).
     Text of another form or without a real calendar day counts under a null month.
     """
-    written = F.when(F.col("vax_date").rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.col("vax_date"))
-    month = F.trunc(F.try_to_timestamp(written, F.lit("MM/dd/yyyy")).cast("date"), "month")
+    month = F.trunc(calendar_day("vax_date"), "month")
     return (extract.groupBy("vax_manu", "vax_dose_series", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("cases")))
