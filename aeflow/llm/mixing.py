@@ -20,9 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 """A source's target never exceeds this many times its size."""
 ROWS_PER_STRETCH = 20_000
-"""Documents are numbered in stretches of at most about this many."""
-OFFSETS = 16
-"""Random offsets tried per source."""
+"""Documents are numbered in stretches of about this many at most."""
+BANDS_PER_DOUBLING = 8
 OFFSET_STEPS = 1024
 """An offset is one of this many fractions, all exact in binary."""
 
@@ -63,8 +62,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
                     F.least("cap", F.col("weight") * F.col("level")).alias("target")))
 
 
+def in_stretches(sized: DataFrame, bands: DataFrame, rows_per_stretch: int, seed: int = 0) -> DataFrame:
+    """``sized`` with a number ``stretch`` that cuts each (key, band) into parts of about as many rows.
+
+    ``bands`` has the number of rows ``n`` of each (key, band).
+    """
+    cuts = bands.select("key", "band", F.ceil(F.col("n") / rows_per_stretch).alias("cuts"))
+    return (sized.join(cuts, ["key", "band"])
+            .withColumn("stretch", F.pmod(F.xxhash64("doc_id", "tie", F.lit(seed)), "cuts")).drop("cuts"))
+
+
 def planned_copies(docs: DataFrame, keep: list[str] | None = None, seed: int = 0,
-                   weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+                   weights: tuple[int, ...] = (1, 2, 3), rows_per_stretch: int = ROWS_PER_STRETCH) -> DataFrame:
     """One row (doc, size, source_size, target, copies) per row of ``docs``.
 
     ``docs`` must include doc_id, text and source.  ``doc`` is a struct of the
@@ -75,46 +84,33 @@ def planned_copies(docs: DataFrame, keep: list[str] | None = None, seed: int = 0
     table gives an empty one.  The result depends on the rows and the seed alone.
 
     The running numbers along a source come in two steps: rows are numbered
-    within (source, length band, hash) stretches, and the stretches' lengths
-    are added up per source, so no task orders all documents of one source.
-    Of a few random offsets a source uses the one that comes closest to its
-    target, which matters where it has few documents.
+    within stretches, and the stretches' lengths are added up per source, so no
+    task orders all documents of one source.  Each band of similar lengths is cut
+    into as many stretches as its rows need.
     """
     # A null source must meet itself in joins, so sources are compared as keys.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    size = F.col("size")
     sized = docs.select(F.struct(*(keep or docs.columns)).alias("doc"), "source", key.alias("key"),
-                        n_words(F.col("text")).alias("size"), "doc_id", F.xxhash64("text").alias("tie"))
-    totals = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                                F.count("*").alias("n")), "source-sizes")
-    n_rows = totals.agg(F.sum("n")).first()[0] or 0
-    n_stretches = max(1, -(-n_rows // ROWS_PER_STRETCH))
-    targets = source_targets(totals.select("source", "source_size"), weights)
+                        n_words(F.col("text")).alias("size"), "doc_id", F.xxhash64("text").alias("tie")).withColumn(
+        "band", F.floor(F.log2(size + 1) * BANDS_PER_DOUBLING).cast("int"))
+    bands = stored(sized.groupBy("source", "key", "band").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "bands")
+    targets = source_targets(bands.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
 
     stretch = ["key", "band", "stretch"]
     within = Window.partitionBy(*stretch).orderBy("size", "doc_id", "tie")
     along = Window.partitionBy("key").orderBy("band", "stretch").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (sized.withColumn("band", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
-              .withColumn("stretch", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_stretches))))
-    starts = (placed.groupBy(*stretch).agg(F.count("*").alias("n"))
-              .withColumn("before", F.coalesce(F.sum("n").over(along), F.lit(0))).drop("n")
-              .join(targets.withColumn("key", key).drop("source"), "key"))
-    starts = stored(starts, "stretches")
+    placed = in_stretches(sized.drop("source"), bands, rows_per_stretch, seed)
+    starts = stored(placed.groupBy(*stretch).agg(F.count("*").alias("n"))
+                    .withColumn("before", F.coalesce(F.sum("n").over(along), F.lit(0))).drop("n")
+                    .join(targets.withColumn("key", key).drop("source"), "key"), "stretches")
 
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    offset = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(OFFSET_STEPS)) + 0.5) / OFFSET_STEPS
     place = F.col("before") + F.col("row")
-
-    def copies(offset: Column) -> Column:
-        return F.floor(offset + wanted * place) - F.floor(offset + wanted * (place - 1))
-
-    offsets = [(F.pmod(F.xxhash64("key", F.lit(seed), F.lit(i)), F.lit(OFFSET_STEPS)) + 0.5) / OFFSET_STEPS
-               for i in range(OFFSETS)]
-    numbered = placed.drop("source").withColumn("row", F.row_number().over(within))
-    misses = [F.struct(F.abs(F.sum(F.col("size") * copies(o)) - F.first("target")).alias("miss"),
-                       F.first(o).alias("offset")) for o in offsets]
-    chosen = stored(numbered.select(*stretch, "size", "row").join(starts, stretch)
-                    .groupBy("key").agg(F.array_min(F.array(*misses))["offset"].alias("offset")), "offsets")
-    return (numbered.join(starts.join(chosen, "key"), stretch)
-            .select("doc", "size", "source_size", "target", copies(F.col("offset")).alias("copies")))
+    copies = F.floor(offset + wanted * place) - F.floor(offset + wanted * (place - 1))
+    return (placed.withColumn("row", F.row_number().over(within)).join(starts, stretch)
+            .select("doc", "size", "source_size", "target", copies.alias("copies")))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

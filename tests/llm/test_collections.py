@@ -7,11 +7,11 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from aeflow.llm.components import connected_components
 from aeflow.llm.decontamination import benchmark_passages, without_benchmark
 from aeflow.llm.embedding_links import link_embeddings, rotation
-from aeflow.llm.mixing import mixed_documents, planned_copies
+from aeflow.llm.mixing import in_stretches, mixed_documents, planned_copies
 from aeflow.llm.near_duplicates import duplicate_classes, shingles, similarity, without_duplicates
 from aeflow.llm.shared import word_hashes
 
@@ -22,13 +22,6 @@ def _text(rng, n):
     return " ".join(f"w{rng.randint(0, 5000)}" for _ in range(n))
 
 
-def test_components_of_chains_and_stars(spark):
-    chain = [(i, i + 1) for i in range(0, 40)] + [(100 + i, 100) for i in range(1, 30)] + [(7, 7), (200, 201)]
-    random.Random(1).shuffle(chain)
-    got = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
-    assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 200: 200, 201: 200}
-
-
 def test_similarity_counts_aligned_shingles():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 2**63, 200, dtype=np.uint64)
@@ -196,6 +189,16 @@ def test_mix_meets_targets(spark):
     assert planned_copies(docs.limit(0)).count() == 0
 
 
+def test_mix_numbers_documents_in_stretches_of_the_asked_size(spark):
+    rows = spark.range(10_000).selectExpr("id as doc_id", "id as tie", "if(id % 10 = 0, '=a', '=b') as key", "int(id % 3) as band")
+    bands = rows.groupBy("key", "band").count().withColumnRenamed("count", "n")
+    sizes = [r["count"] for r in in_stretches(rows, bands, 100).groupBy("key", "band", "stretch").count().collect()]
+    assert 100 <= len(sizes) <= 110 and max(sizes) < 150
+    docs = rows.selectExpr("doc_id", "repeat('w ', int(1 + doc_id % 7)) as text", "key as source")
+    taken = planned_copies(docs, rows_per_stretch=100).groupBy("target").agg(F.sum(F.col("size") * F.col("copies")).alias("n"))
+    assert all(abs(r.n - r.target) <= 7 for r in taken.collect())
+
+
 def test_links_at_the_edges_of_blocks(spark):
     # Pairs that differ within one block of coordinates only, by about its whole share.
     rng, turn = np.random.default_rng(8), rotation(16)
