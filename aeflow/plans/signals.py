@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from aeflow.functions.dates import calendar_day
 from aeflow.functions.text import normalise_term
 from aeflow.schemas import SYMPTOM_SLOTS
+from aeflow.session import new_work_dir
+from aeflow.sources.results import snapshot
 
 SIGNAL_REPORTS = 3
 """Fewer reports of a term never stand out."""
@@ -117,20 +119,23 @@ def uncoded_symptoms(reports: DataFrame, symptoms: DataFrame) -> DataFrame:
     """Per symptom term, the reports whose narrative names it and those that do not code it.
 
     A narrative names a term if the term's words follow each other in it, in
-    any case and with any punctuation between.  Narratives are cut into runs of
-    up to as many words as the longest term has and joined with the terms.
-    Terms that no narrative names have no row.
+    any case and with any punctuation between.  The distinct slot texts are stored
+    first with their terms: being few, they are sent to the narratives, which are
+    never shuffled.  Only a word that begins a term starts runs of words, as long as
+    the terms that it begins.  Terms that no narrative names have no row.
     """
-    coded = (_slots(symptoms).select("vaers_id", _words("slot").alias("words")).where(F.size("words") > 0)
-             .select("vaers_id", F.array_join("words", " ").alias("term"), F.size("words").alias("n")).distinct())
-    terms = coded.select("term").distinct()
-    longest = F.coalesce(coded.agg(F.max("n")).scalar(), F.lit(1))
-    told = (reports.select("vaers_id", _words("symptom_text").alias("words")).where(F.size("words") > 0)
-            .withColumn("longest", longest)
-            .select("vaers_id", "words", "longest", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("at")))
-    runs = told.select("vaers_id", F.slice("words", F.col("at"), F.col("longest")).alias("run"))
-    named = (runs.select("vaers_id", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("run")), lambda n: F.array_join(F.slice("run", 1, n), " "))).alias("term"))
-        .join(terms, "term").distinct())
-    return (named.join(coded.select("vaers_id", "term", F.lit(True).alias("coded")), ["vaers_id", "term"], "left")
+    spark, slots = symptoms.sparkSession, _slots(symptoms)
+    texts = snapshot(slots.select("slot").distinct().select("slot", _words("slot").alias("words"))
+                     .where(F.size("words") > 0).withColumn("term", F.array_join("words", " ")).coalesce(1),
+                     new_work_dir(spark, "slot-texts"))
+    terms = snapshot(texts.select("term").distinct().coalesce(1), new_work_dir(spark, "terms"))
+    begins = snapshot(texts.select(F.col("words")[0].alias("word"), F.size("words").alias("n")).distinct().coalesce(1),
+                      new_work_dir(spark, "term-starts"))
+    coded = slots.join(texts, "slot").select("vaers_id", "term").distinct()
+    told = (reports.select("vaers_id", _words("symptom_text").alias("words"))
+            .select("vaers_id", "words", F.posexplode("words").alias("at", "word")))
+    named = (told.join(begins, "word")
+             .select("vaers_id", F.array_join(F.slice("words", F.col("at") + 1, F.col("n")), " ").alias("term"))
+             .join(terms, "term").distinct())
+    return (named.join(coded.withColumn("coded", F.lit(True)), ["vaers_id", "term"], "left")
             .groupBy("term").agg(F.count("*").alias("named"), F.count_if(F.col("coded").isNull()).alias("uncoded")))

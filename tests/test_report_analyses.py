@@ -12,7 +12,7 @@ from itertools import combinations
 from aeflow.operators.components import connected_components
 from aeflow.plans.outcomes import outcome_risk
 from aeflow.plans.report_checks import contradictory_reports, duplicate_reports
-from aeflow.plans.signals import emerging_signals
+from aeflow.plans.signals import emerging_signals, uncoded_symptoms
 from aeflow.plans.symptom_sets import symptom_sets
 
 SYMPTOMS = "vaers_id long, symptom1 string, symptom2 string, symptom3 string, symptom4 string, symptom5 string"
@@ -145,3 +145,18 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(50)] + [(100, 101), (7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert got == {**{i: 0 for i in range(51)}, 100: 100, 101: 100}
+
+
+def test_uncoded_symptoms_do_not_shuffle_narratives(spark):
+    # Narratives and slots made up for the test.
+    reports = spark.createDataFrame([
+        (1, "Severe CHEST-pain, then chest pain again"), (2, "pain in the chest"), (3, "painful rash"), (4, None),
+        (4, "Rash."), (None, "rash")], "vaers_id long, symptom_text string")
+    symptoms = spark.createDataFrame([
+        (1, "Chest pain", None, None, None, None), (2, "chest  PAIN", "Pain", "?", None, None),
+        (5, "Rash", "Chills", None, None, None)], SYMPTOMS)
+    # The words of a narrative are many times its size, so no exchange may carry them.
+    found = uncoded_symptoms(reports, symptoms)
+    assert {tuple(r) for r in found.collect()} == {("chest pain", 1, 0), ("pain", 2, 1), ("rash", 3, 3)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 1, "only named terms are shuffled"
