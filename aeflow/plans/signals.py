@@ -14,6 +14,7 @@ from aeflow.sources.results import snapshot
 SIGNAL_REPORTS = 3
 """Fewer reports of a term never stand out."""
 SIGNAL_RATIO = 2
+LINES_PER_TASK = 100_000
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
@@ -23,8 +24,15 @@ def _slots(symptoms: DataFrame) -> DataFrame:
 
 
 def report_terms(symptoms: DataFrame) -> DataFrame:
-    """(vaers_id, cleaned_symptoms): each term that a report names, once."""
-    return (_slots(symptoms).select("vaers_id", normalise_term("slot").alias("cleaned_symptoms"))
+    """(vaers_id, cleaned_symptoms): each term that a report names, once.
+
+    The lines of a report are brought together first, in partitions of a certain
+    number of lines: packed lines are so small that partitions of a certain size would
+    hold too many terms for a task's memory.
+    """
+    together = symptoms.select("vaers_id", *SYMPTOM_SLOTS).repartition(symptoms.count() // LINES_PER_TASK + 1, "vaers_id")
+    return (_slots(together)
+            .select("vaers_id", normalise_term("slot").alias("cleaned_symptoms"))
             .where("cleaned_symptoms <> ''").distinct())
 
 
