@@ -68,13 +68,13 @@ def ingest_file(spark: SparkSession, f: ReleaseFile, current_year: int, store: S
     stored lines and those kept apart add up to the file's lines.
     """
     report = report if report is not None else IngestReport()
+    if f.year != current_year and f.year in store.years(f.table):
+        report.skipped.append((f.table, f.year))
+        return report
     marks = ["_line", "_record", "_surplus"]
     rows = scan_records(spark, f.path).withColumn("year", F.lit(f.year).cast("int"))
     if not store.exists(f.table):
         store.create_table(f.table, rows.where(F.coalesce(~line_problem({}).isin(*UNUSABLE), F.lit(True))).drop(*marks))
-    if f.year != current_year and f.year in store.years(f.table):
-        report.skipped.append((f.table, f.year))
-        return report
     stored_types = {c.name: c.dataType.simpleString() for c in store.schema(f.table)}
     rows = rows.withColumn("_problem", line_problem({c: stored_types[c] for c in rows.columns if c in stored_types}))
     seen = Observation()

@@ -113,12 +113,12 @@ def normalise_name(name: str) -> str:
 
 def null_markers(c: Column, markers=NA_MARKERS) -> Column:
     """Null for a field equal to one of the missing-value markers."""
-    return F.when(c.isin(*markers), F.lit(None).cast("string")).otherwise(c)
+    return F.when(~c.isin(*markers), c)
 
 
 def drop_invalid_bytes(c: Column) -> Column:
     """Remove the characters that invalid bytes were decoded to."""
-    return F.regexp_replace(c, REPLACEMENT_CHAR, "")
+    return F.replace(c, F.lit(REPLACEMENT_CHAR), F.lit(""))
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:

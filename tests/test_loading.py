@@ -11,10 +11,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aeflow.plans.ingest import ingest_year, problem_lines
+from aeflow.plans.ingest import ingest_file, ingest_year, problem_lines
 from aeflow.plans.summary import summary_report
 from aeflow.plans.summary_updates import summary_after_each_release
-from aeflow.sources.release_files import scan_csv_lenient
+from aeflow.sources.release_files import ReleaseFile, scan_csv_lenient
 from aeflow.sources.store import Store, inferred_types
 from aeflow.streaming.changed_files import start_changed_ingest
 
@@ -45,6 +45,26 @@ def test_one_file_is_read_by_many_tasks(spark, work_dir):
     assert got == [(i + 1, r[0], r[1] or None, r[2] or None) for i, r in enumerate(rows)]
 
 
+def test_a_past_year_already_held_is_skipped_unread(spark, work_dir):
+    _write(f"{work_dir}/files/2020VAERSData/2020VAERSVAX.csv", "VAERS_ID,LINE_NO\n1,5\n")
+    store = Store(spark, f"{work_dir}/store", "skipping_store")
+    ingest_year(spark, f"{work_dir}/files", 2020, 2021, store)
+    again = ReleaseFile(f"{work_dir}/gone/2020VAERSVAX.csv", "2020VAERSVAX.csv", 2020, "vax")
+    assert ingest_file(spark, again, 2021, store).skipped == [("vax", 2020)]
+    assert [tuple(r) for r in store.table("vax").collect()] == [(1, 5, 2020)]
+
+
+def test_fields_are_cleaned_without_regular_expressions(spark, work_dir):
+    path = f"{work_dir}/odd.csv"
+    with open(path, "wb") as out:  # invalid bytes made up for the test
+        out.write(b"VAERS_ID,A,B\n1,caf\xe9 x,N\xe9A\n2,\xe9, NA\n3,NaN,\"\"\n")
+    found = scan_csv_lenient(spark, path)
+    assert [tuple(r) for r in found.orderBy("_line").collect()] == [
+        ("1", "caf x", None, 1), ("2", None, " NA", 2), ("3", None, None, 3)]
+    # One for the carriage return of a record; one for each field would take most of a load's time.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") <= 1
+
+
 def test_stored_lines_and_lines_kept_apart_add_up(spark, work_dir):
     lines = ["1,5,COVID19,A,1", "X2,5,COVID19,A,1", "3,five,COVID19,A,1", '4,5,"COVID19, or so",A,1,extra',
              "5,5,COVID19,A", ",,,,", "7,NA,COVID19,A,1"]
