@@ -7,9 +7,10 @@ run of ``RUN`` neighbours into the digest of their digests, level by level, unti
 one node is left.  Whoever knows the root can check a copy of a single document
 with its proof, the digests of the neighbours met on the way up.
 
-Levels are stored as node rows that name their parent.  A recursive query climbs
-from every leaf to the root and emits, for each step, the neighbours and the
-digest recomputed from the copy.
+Levels are stored as node rows that name their parent.  Proofs are handed down from
+the root: each level puts its own neighbours in front of what its parents hold, so
+the many leaves move once, however high the tree.  Every leaf then recomputes the
+root from its copy and its proof.
 """
 
 from __future__ import annotations
@@ -26,29 +27,15 @@ from aeflow.session import new_work_dir
 RUN = 3
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
-TOP_LEVEL = 32
-"""Levels of the tree of subroots count from here, those of a source's tree from 0."""
-
-CLIMB = """
-WITH RECURSIVE climb(leaf, parent, digest, siblings, step) AS (
-    SELECT leaf, parent, if(n = 1, copy, unhex(sha2(lower(hex(concat(before, copy, after))), 256))),
-           concat(before, after), 0
-    FROM {leaves}
-    UNION ALL
-    SELECT leaf, node.parent, unhex(sha2(lower(hex(concat(before, c.digest, after))), 256)),
-           concat(before, after), step + 1
-    FROM climb c JOIN {nodes} node ON c.parent = node.node)
-SELECT * FROM climb LIMIT ALL
-"""
-
 
 @dataclass(frozen=True)
 class Manifest:
-    """A stored tree: its leaves, the nodes above them, each source's subroot, and the root."""
+    """A stored tree: the levels of the sources' trees, those of the tree over them, and the root."""
 
-    leaves: DataFrame
-    nodes: DataFrame
-    subroots: DataFrame
+    sources: list[DataFrame]
+    """The leaves come first."""
+    subroots: list[DataFrame]
+    """The sources' subroots come first."""
     root: str | None
     """None for an empty table."""
 
@@ -96,33 +83,44 @@ def _joined(*digests: Column) -> Column:
     return F.unhex(F.sha2(_text(F.concat(*digests)), 256))
 
 
-def _grow(rows: DataFrame, folder: str, lowest: int = 0) -> tuple[list[DataFrame], DataFrame]:
-    """Write all levels of the trees in ``rows``; return the levels and the trees' tops.
+def _grow(rows: DataFrame, folder: str) -> list[DataFrame]:
+    """Write all levels of the trees in ``rows`` and return them.
 
     ``rows`` holds (tree, n, place, first, digest): a node's tree, the number of
     nodes of its level, its place among them, the number of the first leaf below it
-    and its digest.  Further columns stay with the lowest level.  A node's name is
-    made of its first leaf and its level; the top of a source's tree has the name
-    that it bears in the tree of subroots.
+    and its digest.  Further columns stay with the lowest level.  Levels also hold
+    ``parent``, the first leaf below the node's parent, and the digests of the
+    neighbours ``before`` and ``after`` the node.  A tree's top is alone in its level.
     """
     run = Window.partitionBy("tree", F.floor(F.col("place") / RUN)).orderBy("place")
     widest, levels = rows.agg(F.max("n")).first()[0] or 0, []
     while not levels or widest > 1:
-        level = lowest + len(levels)
-        above = F.when(F.col("n") <= RUN, max(level + 1, TOP_LEVEL)).otherwise(level + 1)
         before = [F.coalesce(F.lag("digest", i).over(run), F.lit(b"")) for i in range(RUN - 1, 0, -1)]
         after = [F.coalesce(F.lead("digest", i).over(run), F.lit(b"")) for i in range(1, RUN)]
-        path = f"{folder}/{level}"
-        (rows.withColumn("node", F.shiftleft("first", 6) + level)
-         .withColumn("parent", F.shiftleft(F.first("first").over(run), 6) + above)
-         .withColumn("before", F.concat(*before)).withColumn("after", F.concat(*after)).write.parquet(path))
-        levels.append(rows.sparkSession.read.parquet(path))
+        levels.append(_written(rows.withColumn("parent", F.first("first").over(run)).withColumn("before", F.concat(*before))
+                               .withColumn("after", F.concat(*after)), f"{folder}/{len(levels)}"))
         widest = widest if len(levels) == 1 else -(-widest // RUN)
         rows = levels[-1].where((F.col("n") > 1) & (F.col("place") % RUN == 0)).select(
             "tree", F.ceil(F.col("n") / RUN).alias("n"), F.floor(F.col("place") / RUN).alias("place"), "first",
             _joined(F.col("digest"), F.col("after")).alias("digest"))
-    tops = [level.where("n = 1").select("tree", "digest") for level in levels]
-    return levels, reduce(DataFrame.unionByName, tops)
+    return levels
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _proven(levels: list[DataFrame]) -> DataFrame:
+    """The lowest of ``levels`` with ``steps``: the neighbours before and after, from each node up to its tree's top."""
+    own, above = F.array(F.struct("before", "after")), None
+    for level in reversed(levels):
+        found = level.where("n = 1").withColumn("steps", F.slice(own, 1, 0))
+        if above is not None:
+            joined = level.where("n > 1").join(above, "parent").withColumn("steps", F.concat(own, "rest"))
+            found = found.unionByName(joined.drop("rest"))
+        above = found.select(F.col("first").alias("parent"), F.col("steps").alias("rest"))
+    return found
 
 
 def build(docs: DataFrame, copy_text: Column | None = None) -> Manifest:
@@ -138,31 +136,32 @@ def build(docs: DataFrame, copy_text: Column | None = None) -> Manifest:
     digests = stored(docs.select("doc_id", "source", F.unhex(own).alias("digest"), F.unhex(copy).alias("copy")),
                      "merkle-digests")
     folder = new_work_dir(docs.sparkSession, "merkle-nodes")
-    leaves = _numbered(digests, ["source"], ["doc_id", "digest", "copy"]).withColumnRenamed("opened", "tree")
-    levels, subroots = _grow(leaves.withColumn("first", F.col("leaf")), f"{folder}/sources")
-    top = _numbered(subroots, [], ["tree"]).select(
-        F.lit(0).alias("tree"), "n", "place", F.col("tree").alias("first"), "digest")
-    top_levels, root = _grow(top, f"{folder}/root", TOP_LEVEL)
-    links = [level.where("n > 1").select("node", "parent", "before", "after") for level in levels[1:] + top_levels]
-    found = root.first()
-    return Manifest(levels[0], reduce(DataFrame.unionByName, links), subroots,
-                    found and found.digest.hex())
+    leaves = (_numbered(digests, ["source"], ["doc_id", "digest", "copy"]).drop("source")
+              .withColumnsRenamed({"leaf": "first", "opened": "tree"}))
+    sources = _grow(leaves, f"{folder}/sources")
+    tops = reduce(DataFrame.unionByName, [level.where("n = 1").select("tree", "digest") for level in sources])
+    subroots = _grow(_numbered(tops, [], ["tree"]).select(
+        F.lit(0).alias("tree"), "n", "place", F.col("tree").alias("first"), "digest"), f"{folder}/root")
+    root = subroots[-1].first()
+    return Manifest(sources, subroots, root and root.digest.hex())
 
 
 def verify(manifest: Manifest) -> DataFrame:
-    """Climb from every leaf's copy to the root.
+    """Recompute the root from every leaf's copy and proof.
 
     Returns (doc_id, leaf, subroot, root, proof_sha256, folded_root, verified) per
     leaf: its digest, the digests of its source and of the table, the digest of its
     proof, the root recomputed from the copy and whether that equals the root.  An
     empty table gives no rows.
     """
-    steps = manifest.leaves.sparkSession.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes)
-    in_order = F.array_sort(F.collect_list(F.struct("step", "siblings")))
-    proof = F.array_join(F.transform(in_order, lambda s: _text(s["siblings"])), "")
-    climbed = steps.groupBy("leaf").agg(F.sha2(proof, 256).alias("proof_sha256"),
-                                        _text(F.max_by("digest", "step")).alias("folded_root"))
-    subroots = manifest.subroots.select("tree", _text(F.col("digest")).alias("subroot"))
-    return (manifest.leaves.select("leaf", "tree", "doc_id", "digest").join(subroots, "tree").join(climbed, "leaf")
-            .select("doc_id", _text(F.col("digest")).alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
-                    "proof_sha256", "folded_root", (F.col("folded_root") == F.lit(manifest.root)).alias("verified")))
+    # Written rows have a known size: few sources are sent to the leaves, which then stay in place.
+    subroots = stored(_proven(manifest.subroots).select(
+        F.col("first").alias("tree"), F.col("digest").alias("subroot"), F.col("steps").alias("upper")), "merkle-subroots")
+    steps = F.concat("steps", "upper")
+    proof = F.aggregate(steps, F.lit(b""), lambda seen, s: F.concat(seen, s["before"], s["after"]))
+    folded = F.aggregate(steps, F.col("copy"), lambda digest, s: _joined(s["before"], digest, s["after"]))
+    return (_proven(manifest.sources).join(subroots, "tree")
+            .select("doc_id", _text(F.col("digest")).alias("leaf"), _text(F.col("subroot")).alias("subroot"),
+                    F.lit(manifest.root).alias("root"), F.sha2(_text(proof), 256).alias("proof_sha256"),
+                    _text(folded).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

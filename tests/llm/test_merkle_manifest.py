@@ -70,3 +70,9 @@ def test_small_tables(spark):
     _check(spark, [(1, "only\none", None, "en", 3, None, None)])
     empty = build(spark.createDataFrame([], DOCS))
     assert empty.root is None and verify(empty).count() == 0
+
+
+def test_leaves_move_once_however_high_the_tree(spark, capsys):
+    rows = [(i, f"text {i}", "a", "en", i, None, None) for i in range(30)]
+    verify(build(spark.createDataFrame(rows, DOCS))).explain()
+    assert "UnionLoop" not in capsys.readouterr().out
