@@ -24,8 +24,8 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
-SLICE_BYTES = 4 << 20
-"""Text is handled in slices of about this many bytes, to bound a task's memory."""
+SLICE_BYTES = 1 << 20
+"""Text is handled in slices of about this many bytes, to bound a task's memory, which is many times as much."""
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from aeflow.llm import language_model, main_text, personal_data, quality, token_files, toxicity
+from aeflow.llm import decontamination, language_model, main_text, personal_data, quality, token_files, toxicity
 from aeflow.llm.html_blocks import blocks
 from aeflow.llm.labelled_pages import labelled_pages
+from aeflow.llm.shared import text_slices
 
 DOCS = "doc_id long, text string, extra int"
 
@@ -180,3 +182,14 @@ def test_token_files_equal_whole_text_encoding(spark, work_dir):
     got.sort(key=lambda r: r.start)
     assert [r.doc_id for r in got] == [None, 1, 2, 4, 4]
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
+
+
+def test_long_batches_take_little_memory():
+    """Templates of 8 MB of text take a bounded amount of memory at a time."""
+    batch = pa.record_batch([pa.array(["Some words of Anna, 12 km away. " * 64] * 4000)], ["text"])
+    tracemalloc.start()
+    for part in text_slices([batch]):
+        decontamination.sequences(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
