@@ -29,8 +29,11 @@ SKETCHES = 14
 """Two texts of similarity 0.8 agree on a sketch about every second time; 14 miss them once in 20,000 times."""
 MINIMA = 3
 LEADERS = 8
-"""Texts of a group's largest class that its other members are compared with in one round."""
+"""Texts of a group's largest class that a member of another class is compared with in one round."""
+SMALL_GROUP = 16
+"""Groups of up to this many texts are left to the search by rare elements."""
 _COUNTER_BITS = 22
+_FILTER_BITS = 24
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -83,29 +86,55 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return aligned / (short + long - aligned)
 
 
-def _sketched(texts: DataFrame) -> DataFrame:
-    """``texts`` (node, text_key, first_id, text) with sketch keys and elements in place of the text."""
+def _text_shingles(texts: pa.Array) -> list[np.ndarray]:
+    words, counts = word_hashes(texts)
+    ends = np.cumsum(counts)
+    return [shingles(words[a:b]) for a, b in zip(ends - counts, ends)]
+
+
+def _sketched(docs: DataFrame) -> DataFrame:
+    """(node, text_key, first_id, keys) per distinct text of ``docs`` (doc_id, text, text_key).
+
+    Copies are brought together by their sketch keys, so no text leaves its place.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, counts = word_hashes(batch.column("text"))
-            ends = np.cumsum(counts)
-            found = [shingles(words[a:b]) for a, b in zip(ends - counts, ends)]
+            keys = [sketches(s).view(np.int64) if len(s) else [] for s in _text_shingles(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("node", "text_key", "first_id")),
-                 pa.array([sketches(s).view(np.int64) if len(s) else [] for s in found], pa.list_(pa.int64())),
-                 # 32 bits tell the elements of two texts apart.
-                 pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s in found], pa.binary())],
-                ["node", "text_key", "first_id", "keys", "elements"])
+                [batch.column("text_key"), batch.column("doc_id"), pa.array(keys, pa.list_(pa.int64()))],
+                ["text_key", "doc_id", "keys"])
+
+    found = docs.select("text_key", "doc_id", "text").mapInArrow(run, "text_key string, doc_id long, keys array<long>")
+    return (found.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys"))
+            .withColumn("node", F.xxhash64("text_key")))
+
+
+def _elements(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, elements) for the texts of ``docs`` (text, text_key) that ``nodes`` lists, and perhaps a few others.
+
+    A bitmap of 16 MB picks the texts where they lie, so only the elements of these are moved.
+    """
+    prefix = F.shiftrightunsigned("node", 64 - _FILTER_BITS)
+    wanted = np.zeros(1 << _FILTER_BITS, bool)
+    wanted[np.array(nodes.select(prefix.alias("p")).distinct().toArrow().column("p"), dtype=np.int64)] = True
+    bitmap = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            node = batch.column("node").to_numpy().view(np.uint64)
+            batch = batch.filter(pa.array(bitmap.value[node >> np.uint64(64 - _FILTER_BITS)]))
+            # 32 bits tell the elements of two texts apart.
+            found = [(s >> np.uint64(32)).astype("<u4").tobytes() for s in _text_shingles(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "elements"])
 
-    return texts.select("node", "text_key", "first_id", "text").mapInArrow(
-        run, "node long, text_key string, first_id long, keys array<long>, elements binary")
+    return (docs.select(F.xxhash64("text_key").alias("node"), "text").mapInArrow(run, "node long, elements binary")
+            .groupBy("node").agg(F.any_value("elements").alias("elements")))
 
 
-def _linked(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, elements: DataFrame) -> DataFrame:
     """The classes (a, b) of those pairs (node, class, leader, leader_class) whose texts are similar."""
     # Written pairs have a known size: where they are few, Spark sends them to the elements, not all elements to them.
     pairs = stored(pairs, "led-pairs")
-    elements = sketched.select("node", "elements")
     leaders = (elements.join(pairs.select(F.col("leader").alias("node")).distinct(), "node")
                .select(F.col("node").alias("leader"), F.col("elements").alias("y")))
     both = pairs.join(elements.withColumnRenamed("elements", "x"), "node").join(leaders, "leader")
@@ -120,29 +149,30 @@ def _linked(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
         run, "a long, b long").distinct()
 
 
-def _similar_texts(sketched: DataFrame) -> DataFrame:
+def _similar_texts(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, component_id) for each distinct text that shares a sketch with another.
 
     Texts that share a sketch form a group.  No group is expanded into all its
     pairs: members are compared with leaders.  In the first round each text
     meets one leader, of all texts in its groups the one that shares most
     sketches with others; that joins a large group of copies at one comparison
-    a text.  Further rounds compare across the classes that a group still
-    holds, until a round links nothing new.  What leaders did not join is then
+    a text.  Further rounds compare each text that is not in the largest class of
+    its group with some texts of that class, until a round links nothing new.  What leaders did not join is then
     searched for every similar pair by the rarest elements of each text.
     """
     places = sketched.select("node", F.posexplode("keys").alias("sketch", "key"))
     sizes = places.groupBy("sketch", "key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(places.join(sizes, ["sketch", "key"]), "shared-sketches")
+    elements = stored(_elements(docs, shared.select("node")), "elements")
     fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
     members = shared.drop("n").withColumn("class", F.col("node"))
-    links = stored(_linked(_most_shared(shared.join(fame, "node")), sketched), "links")
+    links = stored(_linked(_most_shared(shared.join(fame, "node")), elements), "links")
     turn = 0
     while turn == 0 or not links.isEmpty():
         members = _merged(members, links)
         turn += 1
-        links = stored(_linked(_across_classes(members, turn), sketched), "links")
-    links = stored(_linked(_sharing_rare(members, sketched), sketched), "links")
+        links = stored(_linked(across_classes(members, turn), elements), "links")
+    links = stored(_linked(_sharing_rare(members, elements), elements), "links")
     return _merged(members, links).select("node", F.col("class").alias("component_id")).distinct()
 
 
@@ -161,29 +191,28 @@ def _most_shared(members: DataFrame) -> DataFrame:
             .select("node", F.col("node").alias("class"), "leader", F.col("leader").alias("leader_class")))
 
 
-def _across_classes(members: DataFrame, turn: int) -> DataFrame:
-    """Members of groups that hold several classes, with this turn's leaders from other classes.
+def across_classes(members: DataFrame, turn: int) -> DataFrame:
+    """Members of large groups with this turn's leaders of the group's largest class, if they are not in it.
 
-    A group elects several texts of its largest class, as a text at the edge of
-    a class is similar to some of its texts only, and one of a random class.
+    There are several leaders, as a text at the edge of a class is similar to
+    some of its texts only.  A text in several such groups follows the largest
+    class, so the pairs of a round grow with the texts, not with their groups.
     """
     def drawn(i: int) -> Column:
         return F.min(F.struct(F.xxhash64("node", "sketch", F.lit(turn * LEADERS + i)).alias("rank"), "node"))["node"]
 
     classes = members.groupBy("sketch", "key", "class").agg(
         F.count("*").alias("n"), F.array(*map(drawn, range(LEADERS))).alias("nodes"))
-    largest, other = F.max(F.struct("n", "class", "nodes")), F.min(
-        F.struct(F.xxhash64("class", "sketch", F.lit(turn)).alias("rank"), "class", "nodes"))
     led = (classes.groupBy("sketch", "key")
-           .agg(F.count("*").alias("classes"), largest.alias("largest"), other.alias("other")).where("classes > 1"))
-    leaders = led.select("sketch", "key", F.inline(F.array(
-        F.struct(F.col("largest.class").alias("leader_class"), F.array_distinct("largest.nodes").alias("nodes")),
-        F.struct(F.col("other.class").alias("leader_class"), F.slice("other.nodes", 1, 1).alias("nodes")))))
-    return (members.join(leaders, ["sketch", "key"]).where("class <> leader_class")
-            .select("node", "class", "leader_class", F.explode("nodes").alias("leader")).distinct())
+           .agg(F.sum("n").alias("texts"), F.count("*").alias("classes"), F.max(F.struct("n", "class", "nodes")).alias("largest"))
+           .where((F.col("classes") > 1) & (F.col("texts") > SMALL_GROUP)).select("sketch", "key", "largest"))
+    return (members.join(led, ["sketch", "key"]).where("class <> largest.class")
+            .groupBy("node", "class").agg(F.max("largest").alias("largest"))
+            .select("node", "class", F.col("largest.class").alias("leader_class"),
+                    F.explode(F.array_distinct("largest.nodes")).alias("leader")))
 
 
-def _sharing_rare(members: DataFrame, sketched: DataFrame) -> DataFrame:
+def _sharing_rare(members: DataFrame, elements: DataFrame) -> DataFrame:
     """All pairs of texts from different classes that can be similar, where a group holds several classes.
 
     Sort the elements of all texts in one order.  If two texts of sizes m and n
@@ -193,7 +222,7 @@ def _sharing_rare(members: DataFrame, sketched: DataFrame) -> DataFrame:
     """
     mixed_groups = members.groupBy("sketch", "key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a < b")
     unsettled = members.join(mixed_groups, ["sketch", "key"], "left_semi").select("node", "class").distinct()
-    texts = stored(sketched.select("node", "elements").join(unsettled, "node"), "unsettled")
+    texts = stored(elements.join(unsettled, "node"), "unsettled")
     rare = stored(_rarest(texts, _element_counts(texts)), "rare-elements")
     # Pairs within an element's largest class are never formed.
     largest = (rare.groupBy("element", "class").agg(F.count("*").alias("n"))
@@ -272,10 +301,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"), _row_key(docs).alias("row_key"))
     # Equal texts count once, however many copies there are.
-    distinct = (keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.any_value("text").alias("text"))
-                .withColumn("node", F.xxhash64("text_key")))
-    sketched = stored(_sketched(distinct), "sketches")
-    named = (sketched.select("node", "text_key", "first_id").join(_similar_texts(sketched), "node", "left")
+    sketched = stored(_sketched(keyed), "sketches")
+    named = (sketched.select("node", "text_key", "first_id").join(_similar_texts(sketched, keyed), "node", "left")
              .withColumn("component_id", F.coalesce("component_id", "node")))
     order = F.struct(F.col("first_id").isNull(), "first_id", "text_key")
     leads = named.groupBy("component_id").agg(F.min("first_id").alias("class_id"), F.min(order)["text_key"].alias("lead"))

@@ -24,6 +24,8 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SLICE_BYTES = 1 << 20
 """Text is handled in slices of about this many bytes, to bound a task's memory, which is many times as much."""
 
@@ -36,11 +38,20 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write below the shared checkpoint folder and read back, which cuts lineage.
 
-    The written copy survives a lost executor, unlike cached blocks.
+    The written copy survives a lost executor, unlike cached blocks.  What was
+    shuffled to make it is dropped at once, so steps do not add up on disk.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unused_name(df: DataFrame, name: str) -> str:

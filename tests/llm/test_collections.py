@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from aeflow.llm.decontamination import benchmark_passages, without_benchmark
 from aeflow.llm.embedding_links import link_embeddings, rotation
 from aeflow.llm.mixing import in_stretches, mixed_documents, planned_copies
-from aeflow.llm.near_duplicates import duplicate_classes, shingles, similarity, without_duplicates
+from aeflow.llm.near_duplicates import (LEADERS, across_classes, duplicate_classes, shingles, similarity,
+                                        without_duplicates)
 from aeflow.llm.shared import word_hashes
 
 DOCS = "doc_id long, text string, source string, size int"
@@ -92,6 +93,14 @@ def test_similar_pairs_among_many_pages_of_one_template(spark):
     assert got == {i: i for i in range(600)} | {b: a for a, b in pairs.items()}
 
 
+def test_texts_in_many_large_groups_meet_few_leaders(spark):
+    members = spark.range(40).selectExpr("id AS node", "if(id < 30, 0, id) AS class", "explode(sequence(0, 13)) AS sketch",
+                                         "5L AS key")
+    pairs = across_classes(members, 1).collect()
+    assert {r.node for r in pairs} == set(range(30, 40)) and {r.leader_class for r in pairs} == {0}
+    assert len(pairs) <= 10 * LEADERS
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(5)
     # A made-up question and a copy with other names and numbers.
