@@ -157,7 +157,7 @@ def _similar_texts(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     meets one leader, of all texts in its groups the one that shares most
     sketches with others; that joins a large group of copies at one comparison
     a text.  Further rounds compare each text that is not in the largest class of
-    its group with some texts of that class, until a round links nothing new.  What leaders did not join is then
+    its group with some texts of that class, until a round links few or none.  What leaders did not join is then
     searched for every similar pair by the rarest elements of each text.
     """
     places = sketched.select("node", F.posexplode("keys").alias("sketch", "key"))
@@ -167,11 +167,12 @@ def _similar_texts(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     fame = shared.groupBy("node").agg(F.sum("n").alias("fame"))
     members = shared.drop("n").withColumn("class", F.col("node"))
     links = stored(_linked(_most_shared(shared.join(fame, "node")), elements), "links")
-    turn = 0
-    while turn == 0 or not links.isEmpty():
+    turn, few = 0, fame.count() // 100
+    while turn == 0 or links.count() > few:
         members = _merged(members, links)
         turn += 1
         links = stored(_linked(across_classes(members, turn), elements), "links")
+    members = _merged(members, links)
     links = stored(_linked(_sharing_rare(members, elements), elements), "links")
     return _merged(members, links).select("node", F.col("class").alias("component_id")).distinct()
 
